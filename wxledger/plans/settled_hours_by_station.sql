@@ -1,0 +1,33 @@
+-- Settled hours per station: distinct rounded hours of valid hourly reports,
+-- without each station's last calendar day, named from the catalog.
+WITH catalog AS (
+    SELECT list_id, line_no, t[1] || t[2] AS station,
+           array_to_string(t[3:], ' ') AS name
+    FROM (SELECT list_id, line_no, regexp_extract_all(line, '[^ \t\r\n]+') AS t
+          FROM station_lines WHERE line_no > 7)
+    WHERE len(t) >= 2
+),
+names AS (
+    SELECT station, arg_min(name, (list_id, line_no)) AS station_name FROM catalog GROUP BY station
+),
+valid AS (
+    SELECT STATION AS station, DATE AS d, CAST(substr(DATE, 12, 2) AS INT) AS hh,
+           CAST(substr(DATE, 15, 2) AS INT) * 60 + CAST(substr(DATE, 18, 2) AS INT) AS past,
+           TRY_CAST(substr(DATE, 1, 10) AS DATE) AS day
+    FROM obs_raw
+    WHERE REPORT_TYPE IN ('FM-12', 'FM-15', 'FM-16')
+      AND regexp_matches(DATE, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')
+),
+hours AS (
+    SELECT DISTINCT station,
+           CAST(day AS TIMESTAMP) + to_hours(hh + CASE WHEN past > 1800 OR (past = 1800 AND hh % 2 = 1) THEN 1 ELSE 0 END) AS date
+    FROM valid WHERE day IS NOT NULL
+),
+last_days AS (SELECT station, CAST(max(date) AS DATE) AS last_day FROM hours GROUP BY station),
+kept AS (
+    SELECT h.station, h.date FROM hours h JOIN last_days l USING (station)
+    WHERE CAST(h.date AS DATE) < l.last_day
+)
+SELECT k.station, n.station_name, min(k.date) AS min_date, max(k.date) AS max_date, count(*) AS n_hours
+FROM kept k JOIN names n USING (station)
+GROUP BY k.station, n.station_name

@@ -39,16 +39,23 @@ def select_stations(catalog: DataFrame, pattern: str | None = DEFAULT_PATTERN, i
     return catalog.filter(cond)
 
 
-def lookup_station_names(df: DataFrame, catalog: DataFrame, station: str = "station") -> DataFrame:
+def name_table(catalog: DataFrame) -> DataFrame:
+    """Materialized id -> first-name table, broadcast when its size is proven small."""
+    names = station_names(catalog).select(F.col("station").alias("_sid"), "station_name", F.lit(True).alias("_known"))
+    return bounded_broadcast(names)
+
+
+def lookup_station_names(
+    df: DataFrame, catalog: DataFrame | None, station: str = "station", names: DataFrame | None = None
+) -> DataFrame:
     """Add ``station_name`` from the catalog; the job fails on an id the catalog lacks.
 
     Ids compare as exact text, so leading zeros count.  The name table has
-    one row per catalog id and is broadcast when its size is proven small.
+    one row per catalog id and is broadcast when its size is proven small;
+    pass ``names`` (from :func:`name_table`) to reuse one across batches.
     """
-    names = station_names(catalog).select(
-        F.col("station").alias("_sid"), "station_name", F.lit(True).alias("_known")
-    )
-    names = bounded_broadcast(names)
+    if names is None:
+        names = name_table(catalog)
     joined = df.join(names, F.col(station) == F.col("_sid"), "left")
     unknown = F.raise_error(F.concat(F.lit("station id not in the catalog: "), F.col(station)))
     checked = joined.filter(F.when(F.col("_known").isNull(), unknown).otherwise(F.lit(True)))

@@ -18,7 +18,13 @@ from wxledger.functions.times import report_day, report_time
 from wxledger.operators.dedup import keep_best, numeric_source_order, text_source_order, trim_last_day
 from wxledger.operators.joins import bounded_broadcast
 from wxledger.operators.reports import filter_report_types, hourly_reports
-from wxledger.plans.catalog import catalog_ids, lookup_station_names, select_stations, station_names
+from wxledger.plans.catalog import (
+    catalog_ids,
+    lookup_station_names,
+    name_table,
+    select_stations,
+    station_names,
+)
 from wxledger.schemas import HOURLY_COLUMNS, HOURLY_KEY, MEASURE_TYPES, MEASURES
 from wxledger.sinks.tables import KeyConflictError, append_unique, write_run_report
 
@@ -163,39 +169,45 @@ def backfill_range(
     if stations:
         rows = rows.filter(F.col("STATION").isin(list(stations)))
     day = report_day("DATE")
-    rows = rows.filter(day.between(_date(start), _date(end)))
+    # Valid report times sort as text in time order, so a text range on DATE
+    # reaches the Parquet scan; the exact day test follows.
+    first, last = str(start), str(dt.date.fromisoformat(str(end)) + dt.timedelta(days=1))
+    rows = rows.filter((F.col("DATE") >= first) & (F.col("DATE") < last) & day.between(_date(start), _date(end)))
     typed = typed_reports(rows.withColumn("date", report_time("DATE")))
     best = dedup_exact_time(typed, time_col="date", station="station", source="source")
     return lookup_station_names(best, catalog).select(*HOURLY_COLUMNS)
 
 
-def incremental_rows(
-    raw: DataFrame,
-    catalog: DataFrame,
+def load_plan(
+    stations: DataFrame,
     facts: DataFrame,
+    default_start: str | dt.date = DEFAULT_START,
+) -> DataFrame:
+    """Per station id, the first hour a load keeps: midnight after its mark's day.
+
+    Materialized once and broadcast when its size is proven small, so a run
+    or a stream reads the stored marks one time.
+    """
+    marks = load_marks(facts)
+    start = F.coalesce(F.date_add(F.to_date("mark"), 1), _date(default_start)).cast("timestamp_ntz")
+    plan = stations.select("station").distinct().join(marks, "station", "left")
+    return bounded_broadcast(plan.select(F.col("station").alias("STATION"), start.alias("_start")))
+
+
+def planned_rows(
+    raw: DataFrame,
+    plan: DataFrame,
+    names: DataFrame,
     as_of: str | dt.date,
     lookback_days: int = 1,
-    default_start: str | dt.date = DEFAULT_START,
-    pattern: str | None = None,
-    ids: list[str] | tuple = (),
 ) -> DataFrame:
-    """The hourly rows a daily load would append, before the unique-key check.
+    """The hourly rows a load appends for ``plan``, before the unique-key check.
 
-    Per station: start = midnight after its mark's day (``default_start``
-    without a mark).  Raw reports from ``lookback_days`` before the start are
-    read, so an hour whose reports straddle midnight is complete; hours from
-    the start up to the end of ``as_of`` are kept after deduplication, and the
-    station's last remaining day is held back.  With ``pattern`` or ``ids``
-    only the matching catalog stations are loaded, else every catalog id.
+    Raw reports from ``lookback_days`` before each station's start are read, so
+    an hour whose reports straddle midnight is complete; hours from the start
+    to the end of ``as_of`` are kept after deduplication, and the station's
+    last remaining day is held back.
     """
-    stations = select_stations(catalog, pattern, ids) if (pattern or ids) else catalog
-    plan = plan_incremental_ranges(stations, facts, as_of, default_start, lookback_days=0)
-    plan = bounded_broadcast(
-        plan.select(
-            F.col("station").alias("STATION"),
-            F.col("start_date").cast("timestamp_ntz").alias("_start"),
-        )
-    )
     end = F.date_add(_date(as_of), 1).cast("timestamp_ntz")
     rows = hourly_reports(raw).join(plan, "STATION", "inner")
     rows = rows.filter(
@@ -207,7 +219,27 @@ def incremental_rows(
     last_days = typed.groupBy("station").agg(F.to_date(F.max("date")).alias("last_day"))
     best = dedup_hourly(typed, station="station", source="source")
     kept = trim_last_day(best, "station", "date", last_days=last_days)
-    return lookup_station_names(kept, catalog).select(*HOURLY_COLUMNS)
+    return lookup_station_names(kept, None, names=names).select(*HOURLY_COLUMNS)
+
+
+def incremental_rows(
+    raw: DataFrame,
+    catalog: DataFrame,
+    facts: DataFrame,
+    as_of: str | dt.date,
+    lookback_days: int = 1,
+    default_start: str | dt.date = DEFAULT_START,
+    pattern: str | None = None,
+    ids: list[str] | tuple = (),
+) -> DataFrame:
+    """The hourly rows a daily load would append, before the unique-key check.
+
+    With ``pattern`` or ``ids`` only the matching catalog stations are loaded,
+    else every catalog id.  See :func:`load_plan` and :func:`planned_rows`.
+    """
+    stations = select_stations(catalog, pattern, ids) if (pattern or ids) else catalog
+    plan = load_plan(stations, facts, default_start)
+    return planned_rows(raw, plan, name_table(catalog), as_of, lookback_days)
 
 
 def coverage_summary(rows: DataFrame) -> DataFrame:
@@ -266,6 +298,8 @@ __all__ = [
     "full_history_rebuild_rows",
     "incremental_load",
     "incremental_rows",
+    "load_plan",
+    "planned_rows",
     "load_marks",
     "normalize_observations",
     "plan_incremental_ranges",

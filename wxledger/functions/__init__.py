@@ -1,6 +1,6 @@
 """Column -> Column building blocks; all are built-in Spark expressions."""
 
-from wxledger.functions.measures import clean_numeric, measure_flag_kind, measure_value
+from wxledger.functions.measures import clean_numeric, measure_flag_kind, measure_value, whole_number
 from wxledger.functions.times import (
     hour_index,
     is_report_time,
@@ -22,4 +22,5 @@ __all__ = [
     "report_time",
     "round_to_hour",
     "us_date",
+    "whole_number",
 ]

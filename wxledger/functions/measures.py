@@ -71,3 +71,9 @@ def measure_flag_kind(raw: Column | str) -> Column:
         .when(raw == "VRB", F.lit("variable"))
         .otherwise(F.lit("other"))
     )
+
+
+def whole_number(text: Column | str) -> Column:
+    """A code read as a whole number: optional sign and digits only, else null."""
+    text = _col(text)
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))

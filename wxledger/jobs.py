@@ -147,7 +147,7 @@ def parse_observation_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def _dedup_hourly(spark: SparkSession, folder: str) -> DataFrame:
     rows = hourly_reports(_t(spark, folder, "obs_raw"))
-    return weather.dedup_hourly(rows).select("STATION", "date", "fetch_id", "seq", "SOURCE")
+    return weather.dedup_hourly(rows).select("STATION", F.col("hr").alias("date"), "fetch_id", "seq", "SOURCE")
 
 
 def dedup_hourly(spark: SparkSession, folder: str) -> DataFrame:

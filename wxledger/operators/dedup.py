@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxledger.functions.measures import whole_number
 from wxledger.operators.joins import bounded_broadcast
 
 
@@ -28,7 +29,7 @@ def text_source_order(source: str = "SOURCE", file_col: str = "fetch_id", line_c
 def numeric_source_order(source: str = "SOURCE", file_col: str = "fetch_id", line_col: str = "seq") -> list[Column]:
     """Greatest source code read as a whole number (text and null lowest), then latest file and line."""
     return [
-        F.col(source).try_cast("int").desc_nulls_last(),
+        whole_number(source).desc_nulls_last(),
         F.col(file_col).desc(),
         F.col(line_col).desc(),
     ]

@@ -22,16 +22,17 @@ def filter_report_types(raw: DataFrame, types: list[str] | None = None, column:
 
 
 def hourly_reports(raw: DataFrame, date_column: str = "DATE") -> DataFrame:
-    """Hourly report rows with a valid time, with parsed ``ts`` and rounded ``date``.
+    """Hourly report rows with a valid time, with parsed ``ts`` and rounded ``hr``.
 
-    ``ts`` is the exact naive report time, ``date`` the nearest hour (halves
-    to the even hour) and ``day`` the report's calendar day.
+    ``ts`` is the exact naive report time and ``hr`` the nearest hour (halves
+    to the even hour).  Spark resolves column names without regard to case,
+    so the rounded hour must not be called ``date`` while raw ``DATE`` exists.
     """
     rows = filter_report_types(raw).filter(report_day(date_column).isNotNull())
     return rows.withColumns(
         {
             "ts": report_time(date_column),
-            "date": round_to_hour(date_column),
+            "hr": round_to_hour(date_column),
         }
     )
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxledger.functions.measures import clean_numeric, measure_flag_kind, measure_value
+from wxledger.functions.measures import clean_numeric, measure_flag_kind, measure_value, whole_number
 from wxledger.functions.times import hour_index, is_report_time, report_time, round_to_hour
 from wxledger.operators.joins import bounded_broadcast
 from wxledger.operators.ordering import global_rank
@@ -52,7 +52,7 @@ def late_report_audit(raw: DataFrame, facts: DataFrame) -> DataFrame:
     counts their distinct rounded hours the store lacks under every name.
     """
     marks = bounded_broadcast(load_marks(facts).withColumnRenamed("station", "STATION"))
-    rows = hourly_reports(raw).select("STATION", "date").join(marks, "STATION", "inner")
+    rows = hourly_reports(raw).select("STATION", F.col("hr").alias("date")).join(marks, "STATION", "inner")
     late = rows.filter(F.to_date("date") <= F.to_date("mark"))
     counts = late.groupBy("STATION", "mark").agg(F.count(F.lit(1)).alias("late_rows"))
     stored = facts.select(F.col("station").alias("STATION"), "date").distinct()
@@ -221,7 +221,7 @@ def split_report_times(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def last_day_per_station(raw: DataFrame) -> DataFrame:
     """Calendar day of each station's latest rounded hourly report."""
-    return hourly_reports(raw).groupBy("STATION").agg(F.to_date(F.max("date")).alias("last_day"))
+    return hourly_reports(raw).groupBy("STATION").agg(F.to_date(F.max("hr")).alias("last_day"))
 
 
 def approx_station_hour_coverage(raw: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -230,7 +230,7 @@ def approx_station_hour_coverage(raw: DataFrame, lg_k: int = 14) -> DataFrame:
     Small counts are exact (the sketch keeps exact coupons while small); with
     ``lg_k`` 14 the relative standard error is about 0.8 %.
     """
-    hours = hourly_reports(raw).select("STATION", hour_index("date").alias("_h"))
+    hours = hourly_reports(raw).select("STATION", hour_index("hr").alias("_h"))
     return hours.groupBy("STATION").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("_h", lg_k)).cast("bigint").alias("approx_hours")
     )
@@ -251,7 +251,11 @@ def approx_measure_quantiles(hourly: DataFrame, accuracy: int = 10000) -> DataFr
 
 def busiest_station_hours(raw: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` station-hours with the most hourly reports, ranked."""
-    counts = hourly_reports(raw).groupBy("STATION", "date").agg(F.count(F.lit(1)).alias("n_reports"))
+    counts = (
+        hourly_reports(raw)
+        .groupBy("STATION", F.col("hr").alias("date"))
+        .agg(F.count(F.lit(1)).alias("n_reports"))
+    )
     order = [F.col("n_reports").desc(), F.col("STATION").asc(), F.col("date").asc()]
     best = counts.orderBy(*order).limit(top)
     return best.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -266,6 +270,6 @@ def sort_by_time_source(raw: DataFrame) -> DataFrame:
 
 def sort_by_source(raw: DataFrame) -> DataFrame:
     """Rank all reports by source read as a whole number (null and text first), then file and line."""
-    rows = raw.select("fetch_id", "seq", F.col("SOURCE").try_cast("int").alias("_src"))
+    rows = raw.select("fetch_id", "seq", whole_number("SOURCE").alias("_src"))
     order = [F.col("_src").asc_nulls_first(), F.col("fetch_id").asc(), F.col("seq").asc()]
     return global_rank(rows, order).select("fetch_id", "seq", "rank_no")

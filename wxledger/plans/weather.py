@@ -41,11 +41,14 @@ def typed_measures(df: DataFrame) -> dict[str, Column]:
     return {m.lower(): measure_value(m, whole=MEASURE_TYPES[m] == "bigint") for m in MEASURES if m in df.columns}
 
 
-def typed_reports(rows: DataFrame) -> DataFrame:
-    """Project raw report rows to the stored names and types, keeping file order columns."""
+def typed_reports(rows: DataFrame, time_col: str = "hr") -> DataFrame:
+    """Project raw report rows to the stored names and types, keeping file order columns.
+
+    ``time_col`` becomes the stored ``date``: the rounded hour by default.
+    """
     return rows.select(
         F.col("STATION").alias("station"),
-        "date",
+        F.col(time_col).alias("date"),
         F.col("REPORT_TYPE").alias("report_type"),
         F.col("SOURCE").alias("source"),
         "fetch_id",
@@ -54,13 +57,13 @@ def typed_reports(rows: DataFrame) -> DataFrame:
     )
 
 
-def dedup_hourly(rows: DataFrame, station: str = "STATION", source: str = "SOURCE") -> DataFrame:
+def dedup_hourly(rows: DataFrame, station: str = "STATION", source: str = "SOURCE", hour: str = "hr") -> DataFrame:
     """One whole row per station and rounded hour.
 
     Winner: greatest source code compared as text (so 'O' > '7' > '10', null
     lowest), then greatest file id, then latest line.
     """
-    return keep_best(rows, [station, "date"], text_source_order(source))
+    return keep_best(rows, [station, hour], text_source_order(source))
 
 
 def dedup_exact_time(rows: DataFrame, time_col: str = "DATE", station: str = "STATION", source: str = "SOURCE") -> DataFrame:
@@ -79,7 +82,7 @@ def normalize_observations(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     hour, cleans and types the measures, keeps the best report per hour and
     names the station from the catalog (failing on an unknown id).
     """
-    best = dedup_hourly(typed_reports(hourly_reports(raw)), station="station", source="source")
+    best = dedup_hourly(typed_reports(hourly_reports(raw)), station="station", source="source", hour="date")
     return lookup_station_names(best, catalog).select(*HOURLY_COLUMNS)
 
 
@@ -131,7 +134,7 @@ def full_history_rebuild_rows(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """All raw reports normalized to hourly rows, each station's last day held back."""
     typed = typed_reports(hourly_reports(raw))
     last_days = typed.groupBy("station").agg(F.to_date(F.max("date")).alias("last_day"))
-    best = dedup_hourly(typed, station="station", source="source")
+    best = dedup_hourly(typed, station="station", source="source", hour="date")
     kept = trim_last_day(best, "station", "date", last_days=last_days)
     return lookup_station_names(kept, catalog).select(*HOURLY_COLUMNS)
 
@@ -143,7 +146,7 @@ def settled_hours_by_station(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     without each station's last day.  Only the hour keys are needed, so the
     deduplication is a distinct on (station, hour) with map-side combining.
     """
-    hours = hourly_reports(raw).select(F.col("STATION").alias("station"), "date").distinct()
+    hours = hourly_reports(raw).select(F.col("STATION").alias("station"), F.col("hr").alias("date")).distinct()
     kept = trim_last_day(hours, "station", "date")
     per_station = kept.groupBy("station").agg(
         F.min("date").alias("min_date"), F.max("date").alias("max_date"), F.count(F.lit(1)).alias("n_hours")
@@ -173,7 +176,7 @@ def backfill_range(
     # reaches the Parquet scan; the exact day test follows.
     first, last = str(start), str(dt.date.fromisoformat(str(end)) + dt.timedelta(days=1))
     rows = rows.filter((F.col("DATE") >= first) & (F.col("DATE") < last) & day.between(_date(start), _date(end)))
-    typed = typed_reports(rows.withColumn("date", report_time("DATE")))
+    typed = typed_reports(rows.withColumn("ts", report_time("DATE")), time_col="ts")
     best = dedup_exact_time(typed, time_col="date", station="station", source="source")
     return lookup_station_names(best, catalog).select(*HOURLY_COLUMNS)
 
@@ -212,12 +215,12 @@ def planned_rows(
     rows = hourly_reports(raw).join(plan, "STATION", "inner")
     rows = rows.filter(
         (F.col("ts") >= F.col("_start") - F.make_dt_interval(F.lit(lookback_days)))
-        & (F.col("date") >= F.col("_start"))
-        & (F.col("date") < end)
+        & (F.col("hr") >= F.col("_start"))
+        & (F.col("hr") < end)
     )
     typed = typed_reports(rows)
     last_days = typed.groupBy("station").agg(F.to_date(F.max("date")).alias("last_day"))
-    best = dedup_hourly(typed, station="station", source="source")
+    best = dedup_hourly(typed, station="station", source="source", hour="date")
     kept = trim_last_day(best, "station", "date", last_days=last_days)
     return lookup_station_names(kept, None, names=names).select(*HOURLY_COLUMNS)
 

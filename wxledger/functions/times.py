@@ -19,7 +19,7 @@ def _col(c: Column | str) -> Column:
 
 
 def _part(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).cast("int")
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def report_day(text: Column | str) -> Column:

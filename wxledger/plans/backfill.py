@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wxledger.plans.weather import backfill_range, incremental_rows
-from wxledger.schemas import HOURLY_COLUMNS, HOURLY_KEY
+from wxledger.schemas import HOURLY_COLUMNS, HOURLY_KEY, HOURLY_SCHEMA
 from wxledger.sinks.tables import append_unique, write_replacing_partitions
 from wxledger.sources.tables import path_exists
 
@@ -60,7 +61,8 @@ def backfill_in_month_chunks(
         spark.createDataFrame([(month, dt.datetime.now())], "month date, finished_at timestamp").write.mode(
             "append"
         ).parquet(progress)
-    return spark.read.parquet(target).select(*HOURLY_COLUMNS)
+    schema = T.StructType(HOURLY_SCHEMA.fields + [T.StructField("chunk", T.DateType())])
+    return spark.read.schema(schema).parquet(target).select(*HOURLY_COLUMNS)
 
 
 def replay_daily_loads(
@@ -81,11 +83,12 @@ def replay_daily_loads(
     """
     spark = raw.sparkSession
     base = facts.select(*HOURLY_COLUMNS)
+    schema = T.StructType(HOURLY_SCHEMA.fields + [T.StructField("run_date", T.DateType())])
     for day in sorted(days):
         current = base
         if path_exists(spark, target):
-            current = base.unionByName(spark.read.parquet(target).select(*HOURLY_COLUMNS))
+            current = base.unionByName(spark.read.schema(schema).parquet(target).select(*HOURLY_COLUMNS))
         seen = raw.filter(F.col("DATE") < f"{day.isoformat()}{cutoff}")
         batch = incremental_rows(seen, catalog, current, day, lookback_days).withColumn("run_date", F.lit(day))
         append_unique(batch, current, target, HOURLY_KEY, mode="skip", partition_by=["run_date"])
-    return spark.read.parquet(target).select(*HOURLY_COLUMNS, "run_date")
+    return spark.read.schema(schema).parquet(target).select(*HOURLY_COLUMNS, "run_date")

@@ -27,15 +27,35 @@ def clean_numeric(raw: Column | str, keep_sign: bool = True) -> Column:
     The minus is kept only when the raw text starts with '-' and at least one
     digit remains, so '-5' stays '-5' while '-' becomes ''.  With
     ``keep_sign=False`` the sign is dropped as well.  Null stays null.
+
+    Most texts are already clean numbers; those are recognised with a cheap
+    character ``translate`` and only flagged texts go through the regex.
     """
     raw = _col(raw)
-    digits = F.regexp_replace(raw, r"[^0-9.]", "")
+    junk = F.translate(raw, "0123456789.", "")
+    digits = (
+        F.when(junk == "", raw)
+        .when((junk == "-") & raw.startswith("-"), F.substring(raw, 2, 1 << 20))
+        .otherwise(F.regexp_replace(raw, r"[^0-9.]", ""))
+    )
     if not keep_sign:
         return digits
-    signed = raw.startswith("-") & digits.rlike("[0-9]")
+    signed = raw.startswith("-") & (F.translate(digits, ".", "") != "")
     return F.when(signed, F.concat(F.lit("-"), digits)).otherwise(digits)
 
 
+def value_from_clean(raw: Column | str, cleaned: Column | str, whole: bool, fill: float | None = 0.0) -> Column:
+    """Typed measure from its raw text and its already cleaned text (see :func:`measure_value`)."""
+    raw, cleaned = _col(raw), _col(cleaned)
+    number = cleaned.try_cast("double")
+    missing = raw.isNull() | (cleaned == "")
+    if whole:
+        fill_value = F.lit(None).cast("bigint") if fill is None else F.lit(int(fill)).cast("bigint")
+        return F.when(missing, fill_value).otherwise(number.try_cast("bigint"))
+    fill_value = F.lit(None).cast("double") if fill is None else F.lit(float(fill))
+    return F.when(missing, fill_value).otherwise(number)
+
+
 def measure_value(raw: Column | str, whole: bool, fill: float | None = 0.0) -> Column:
     """Typed value of a raw measure.
 
@@ -44,15 +64,7 @@ def measure_value(raw: Column | str, whole: bool, fill: float | None = 0.0) -> C
     a number, such as '1.2.3', gives null.  Whole-number measures truncate
     toward zero and come back as BIGINT; the others as DOUBLE.
     """
-    raw = _col(raw)
-    cleaned = clean_numeric(raw)
-    number = cleaned.try_cast("double")
-    missing = raw.isNull() | (cleaned == "")
-    if whole:
-        fill_value = F.lit(None).cast("bigint") if fill is None else F.lit(int(fill)).cast("bigint")
-        return F.when(missing, fill_value).otherwise(number.try_cast("bigint"))
-    fill_value = F.lit(None).cast("double") if fill is None else F.lit(float(fill))
-    return F.when(missing, fill_value).otherwise(number)
+    return value_from_clean(raw, clean_numeric(raw), whole, fill)
 
 
 def measure_flag_kind(raw: Column | str) -> Column:

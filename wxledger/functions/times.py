@@ -25,8 +25,7 @@ def _part(text: Column, pos: int, length: int) -> Column:
 def report_day(text: Column | str) -> Column:
     """Calendar day of a valid report time text, else null."""
     text = _col(text)
-    day = F.call_function("try_to_date", F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
-    return F.when(text.rlike(REPORT_TIME_PATTERN), day)
+    return F.when(text.rlike(REPORT_TIME_PATTERN), F.substring(text, 1, 10).try_cast("date"))
 
 
 def is_report_time(text: Column | str) -> Column:

@@ -20,7 +20,7 @@ from wxledger.operators.reports import filter_report_types as _filter_report_typ
 from wxledger.operators.reports import hourly_reports
 from wxledger.plans import audits, catalog, meters, weather
 from wxledger.schemas import HOURLY_COLUMNS, HOURLY_KEY
-from wxledger.sinks.tables import append_unique, compact_table
+from wxledger.sinks.tables import append_unique, compact_table, write_unique_table
 from wxledger.sources.station_list import parse_station_list as _parse_station_list
 from wxledger.sources.tables import read_table
 
@@ -216,6 +216,11 @@ def renamed_station_hours(spark: SparkSession, folder: str) -> DataFrame:
     return audits.renamed_station_hours(_t(spark, folder, "hrly_wx"))
 
 
+def station_month_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly hours present, dry-bulb range and mean, and precipitation per station."""
+    return audits.station_month_summary(_t(spark, folder, "hrly_wx"))
+
+
 def compact_hourly_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stored table rewritten into sorted month partitions at a new location."""
     target = run_path(spark, "hrly_wx_compacted")
@@ -230,8 +235,7 @@ def full_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly table rebuilt from all raw reports, written to a new location under its key."""
     rows = weather.full_history_rebuild_rows(_t(spark, folder, "obs_raw"), _catalog(spark, folder))
     target = run_path(spark, "hrly_wx_rebuilt")
-    empty = spark.createDataFrame([], rows.schema)
-    return append_unique(rows, empty, target, HOURLY_KEY, mode="error").select(*HOURLY_COLUMNS)
+    return write_unique_table(rows, target, HOURLY_KEY).select(*HOURLY_COLUMNS)
 
 
 def append_unique_hourly(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxledger.config import broadcast_max_rows, checkpoint_root
+from wxledger.config import broadcast_max_rows
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Materialize a small side and mark it for broadcast only if its size is proven.
+    """Mark a small side for broadcast only once its size is proven.
 
-    The side is written once to the shared checkpoint folder (so it is not
-    recomputed and its lineage is cut), its rows are counted, and it is
-    hinted for broadcast when it holds at most ``max_rows`` rows.  Otherwise
-    it is returned unhinted and the join shuffles, with adaptive execution
-    splitting skewed keys.
+    The side is cached and counted in one job; it is hinted for broadcast
+    when it holds at most ``max_rows`` rows, and otherwise returned unhinted
+    so the join shuffles, with adaptive execution splitting skewed keys.  A
+    lost cached block is recomputed from its lineage.
     """
     spark = small.sparkSession
-    checkpoint_root(spark)
     limit = broadcast_max_rows(spark) if max_rows is None else max_rows
-    small = small.checkpoint(eager=True)
-    n = small.limit(limit + 1).count()
+    small = small.cache()
+    n = small.count()
     return F.broadcast(small) if n <= limit else small

@@ -151,14 +151,15 @@ def renamed_station_hours(facts: DataFrame) -> DataFrame:
 def measure_flag_profile(raw: DataFrame) -> DataFrame:
     """Kinds of text in each raw measure column, over all rows.
 
-    One pass computes all 14 x 7 conditional counts as a single global
-    aggregate (partial counts per task), then the one-row result is unpivoted.
+    Each cell is classified once; one pass then computes all 14 x 7
+    conditional counts as a single global aggregate (partial counts per
+    task), and the one-row result is unpivoted.
     """
+    kinds = raw.select(*[measure_flag_kind(m).alias(f"_k_{m}") for m in MEASURES])
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for m in MEASURES:
-        kind = measure_flag_kind(m)
-        aggs += [F.count(F.when(kind == k, 1)).alias(f"{m}__{k}") for k in FLAG_KINDS]
-    wide = raw.agg(*aggs)
+        aggs += [F.count(F.when(F.col(f"_k_{m}") == k, 1)).alias(f"{m}__{k}") for k in FLAG_KINDS]
+    wide = kinds.agg(*aggs)
     rows = F.explode(
         F.array(
             *[
@@ -273,3 +274,26 @@ def sort_by_source(raw: DataFrame) -> DataFrame:
     rows = raw.select("fetch_id", "seq", whole_number("SOURCE").alias("_src"))
     order = [F.col("_src").asc_nulls_first(), F.col("fetch_id").asc(), F.col("seq").asc()]
     return global_rank(rows, order).select("fetch_id", "seq", "rank_no")
+
+
+def station_month_summary(facts: DataFrame) -> DataFrame:
+    """Monthly rollup of the stored hourly table per station (names merged).
+
+    Hours present, dry-bulb minimum, maximum and mean, and total
+    precipitation, from one hour per station and date (the smallest name's
+    row when an hour is stored under several names).  A partial aggregate
+    first collapses names per hour, then a second one rolls hours into months.
+    """
+    hours = facts.groupBy("station", "date").agg(
+        F.min_by(
+            F.struct(F.col("hourlydrybulbtemperature").alias("t"), F.col("hourlyprecipitation").alias("p")),
+            "station_name",
+        ).alias("h")
+    )
+    return hours.groupBy("station", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_hours"),
+        F.min("h.t").alias("min_drybulb"),
+        F.max("h.t").alias("max_drybulb"),
+        F.avg("h.t").alias("mean_drybulb"),
+        F.sum("h.p").alias("precipitation"),
+    )

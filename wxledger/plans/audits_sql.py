@@ -168,4 +168,15 @@ SELECT STATION, hr AS date, n_reports, CAST(rank_no AS INTEGER) AS rank_no FROM
 WHERE rank_no <= 20
 """
 
+STATION_MONTH_SUMMARY_SQL = """
+WITH hours AS (
+    SELECT station, date, arg_min(hourlydrybulbtemperature, station_name) AS t,
+           arg_min(hourlyprecipitation, station_name) AS p
+    FROM hrly_wx GROUP BY station, date
+)
+SELECT station, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_hours,
+       min(t) AS min_drybulb, max(t) AS max_drybulb, avg(t) AS mean_drybulb, sum(p) AS precipitation
+FROM hours GROUP BY station, CAST(date_trunc('month', date) AS DATE)
+"""
+
 __all__ = ["best_hourly", "settle"]

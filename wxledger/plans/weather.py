@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxledger.functions.measures import measure_value
+from wxledger.functions.measures import clean_numeric, value_from_clean
 from wxledger.functions.times import report_day, report_time
 from wxledger.operators.dedup import keep_best, numeric_source_order, text_source_order, trim_last_day
 from wxledger.operators.joins import bounded_broadcast
@@ -36,24 +36,35 @@ def _date(value: str | dt.date) -> Column:
     return F.lit(str(value)).cast("date")
 
 
-def typed_measures(df: DataFrame) -> dict[str, Column]:
-    """Lower-cased measure columns typed from their raw text."""
-    return {m.lower(): measure_value(m, whole=MEASURE_TYPES[m] == "bigint") for m in MEASURES if m in df.columns}
-
-
 def typed_reports(rows: DataFrame, time_col: str = "hr") -> DataFrame:
     """Project raw report rows to the stored names and types, keeping file order columns.
 
     ``time_col`` becomes the stored ``date``: the rounded hour by default.
+    Each measure's cleaned text is computed once in its own projection and
+    then typed, which keeps the generated code small.
     """
-    return rows.select(
+    present = [m for m in MEASURES if m in rows.columns]
+    cleaned = rows.select(
         F.col("STATION").alias("station"),
         F.col(time_col).alias("date"),
         F.col("REPORT_TYPE").alias("report_type"),
         F.col("SOURCE").alias("source"),
         "fetch_id",
         "seq",
-        *[c.alias(n) for n, c in typed_measures(rows).items()],
+        *[F.col(m).alias(f"_raw_{m}") for m in present],
+        *[clean_numeric(m).alias(f"_clean_{m}") for m in present],
+    )
+    return cleaned.select(
+        "station",
+        "date",
+        "report_type",
+        "source",
+        "fetch_id",
+        "seq",
+        *[
+            value_from_clean(f"_raw_{m}", f"_clean_{m}", whole=MEASURE_TYPES[m] == "bigint").alias(m.lower())
+            for m in present
+        ],
     )
 
 
@@ -75,15 +86,26 @@ def dedup_exact_time(rows: DataFrame, time_col: str = "DATE", station: str = "ST
     return keep_best(rows, [station, time_col], numeric_source_order(source))
 
 
+def _last_days(rows: DataFrame) -> DataFrame:
+    """Per station, the day of its latest rounded hour, from rows before deduplication.
+
+    Deduplication keeps every (station, hour) group, so the maxima are the
+    same and need no shuffle of whole rows.
+    """
+    return rows.groupBy("STATION").agg(F.to_date(F.max("hr")).alias("last_day"))
+
+
 def normalize_observations(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Raw reports to one typed hourly row per station and hour, in the stored layout.
 
     Keeps FM-12/FM-15/FM-16 reports with a valid time, rounds times to the
-    hour, cleans and types the measures, keeps the best report per hour and
-    names the station from the catalog (failing on an unknown id).
+    hour, keeps the best report per hour, cleans and types its measures and
+    names the station from the catalog (failing on an unknown id).  The
+    winner depends only on source, file and line, so the measures are typed
+    after deduplication: fewer rows to clean, spread over the shuffle's tasks.
     """
-    best = dedup_hourly(typed_reports(hourly_reports(raw)), station="station", source="source", hour="date")
-    return lookup_station_names(best, catalog).select(*HOURLY_COLUMNS)
+    best = dedup_hourly(hourly_reports(raw))
+    return lookup_station_names(typed_reports(best), catalog).select(*HOURLY_COLUMNS)
 
 
 def load_marks(facts: DataFrame) -> DataFrame:
@@ -132,11 +154,9 @@ def fetch_requests(plan: DataFrame, catalog: DataFrame, base: str) -> DataFrame:
 
 def full_history_rebuild_rows(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """All raw reports normalized to hourly rows, each station's last day held back."""
-    typed = typed_reports(hourly_reports(raw))
-    last_days = typed.groupBy("station").agg(F.to_date(F.max("date")).alias("last_day"))
-    best = dedup_hourly(typed, station="station", source="source", hour="date")
-    kept = trim_last_day(best, "station", "date", last_days=last_days)
-    return lookup_station_names(kept, catalog).select(*HOURLY_COLUMNS)
+    rows = hourly_reports(raw)
+    kept = trim_last_day(dedup_hourly(rows), "STATION", "hr", last_days=_last_days(rows))
+    return lookup_station_names(typed_reports(kept), catalog).select(*HOURLY_COLUMNS)
 
 
 def settled_hours_by_station(raw: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -176,9 +196,8 @@ def backfill_range(
     # reaches the Parquet scan; the exact day test follows.
     first, last = str(start), str(dt.date.fromisoformat(str(end)) + dt.timedelta(days=1))
     rows = rows.filter((F.col("DATE") >= first) & (F.col("DATE") < last) & day.between(_date(start), _date(end)))
-    typed = typed_reports(rows.withColumn("ts", report_time("DATE")), time_col="ts")
-    best = dedup_exact_time(typed, time_col="date", station="station", source="source")
-    return lookup_station_names(best, catalog).select(*HOURLY_COLUMNS)
+    best = dedup_exact_time(rows.withColumn("ts", report_time("DATE")), time_col="ts")
+    return lookup_station_names(typed_reports(best, time_col="ts"), catalog).select(*HOURLY_COLUMNS)
 
 
 def load_plan(
@@ -218,11 +237,8 @@ def planned_rows(
         & (F.col("hr") >= F.col("_start"))
         & (F.col("hr") < end)
     )
-    typed = typed_reports(rows)
-    last_days = typed.groupBy("station").agg(F.to_date(F.max("date")).alias("last_day"))
-    best = dedup_hourly(typed, station="station", source="source", hour="date")
-    kept = trim_last_day(best, "station", "date", last_days=last_days)
-    return lookup_station_names(kept, None, names=names).select(*HOURLY_COLUMNS)
+    kept = trim_last_day(dedup_hourly(rows), "STATION", "hr", last_days=_last_days(rows))
+    return lookup_station_names(typed_reports(kept), None, names=names).select(*HOURLY_COLUMNS)
 
 
 def incremental_rows(

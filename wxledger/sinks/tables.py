@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxledger.config import checkpoint_root
+from wxledger.config import run_path
 from wxledger.sources.tables import path_exists, rename_path
 
 
@@ -15,8 +15,20 @@ class KeyConflictError(RuntimeError):
     """A batch row collides with a stored key, or repeats a key within the batch."""
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
+
+    The result no longer depends on the tables ``df`` was computed from, so
+    it stays the same while those tables change, and it is computed once.
+    """
+    spark = df.sparkSession
+    location = run_path(spark, name)
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
+
+
 def _stored_keys_near(batch: DataFrame, stored: DataFrame, key: list[str], date: str | None) -> DataFrame:
-    """Stored keys that can collide with the batch: same stations, within the batch's time span."""
+    """Stored keys that can collide with the batch: within the batch's time span."""
     keys = stored.select(*key)
     if date is not None:
         lo, hi = batch.agg(F.min(date), F.max(date)).first()
@@ -37,28 +49,26 @@ def append_unique(
 ) -> DataFrame:
     """Append ``batch`` to the table at ``target`` under the unique ``key``; return the rows written.
 
-    ``stored`` is the table's current content.  The batch is materialized
-    first (its plan may read the table being appended to).  In ``error`` mode
-    a key already stored or repeated inside the batch fails the job naming a
-    station and nothing is written; in ``skip`` mode such rows are left out.
-    Columns are written by name.  The stored side is pruned to the batch's
-    time span before the key check.
+    ``stored`` is the table's current content.  The batch, and the stored
+    keys within its time span, are staged first: the batch's plan may read
+    the table being appended to, and the check and the write must see the
+    same rows.  In ``error`` mode a key already stored or repeated inside
+    the batch fails the job naming a station and nothing is written; in
+    ``skip`` mode such rows are left out.  Columns are written by name.
     """
     if mode not in ("error", "skip"):
         raise ValueError("mode must be 'error' or 'skip'")
-    checkpoint_root(batch.sparkSession)
-    batch = batch.checkpoint(eager=True)
-    existing = _stored_keys_near(batch, stored, key, date)
+    batch = stage(batch, "batch")
+    existing = stage(_stored_keys_near(batch, stored, key, date).distinct(), "stored_keys")
     if mode == "error":
-        clash = batch.join(existing, key, "left_semi").select(key[0]).limit(1).collect()
-        if not clash:
-            clash = batch.groupBy(*key).count().filter("count > 1").select(key[0]).limit(1).collect()
-        if clash:
-            raise KeyConflictError(f"unique key conflict for {key[0]} {clash[0][0]}")
+        clash = batch.join(existing, key, "left_semi").select(key[0])
+        repeated = batch.groupBy(*key).count().filter("count > 1").select(key[0])
+        found = clash.unionByName(repeated).limit(1).collect()
+        if found:
+            raise KeyConflictError(f"unique key conflict for {key[0]} {found[0][0]}")
         rows = batch
     else:
         rows = batch.join(existing, key, "left_anti").dropDuplicates(key)
-    rows = rows.checkpoint(eager=True)
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -66,6 +76,30 @@ def append_unique(
     return rows
 
 
+def write_unique_table(rows: DataFrame, target: str, key: list[str], partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``rows`` as a new table at ``target`` whose ``key`` must be unique.
+
+    The rows are written to a private folder next to ``target``, checked for
+    repeated keys there, and published by one rename; a repeated key fails
+    the job naming a station and publishes nothing.  ``target`` must not
+    exist yet.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, target):
+        raise FileExistsError(f"{target} already exists; a rebuild writes a new table")
+    staging = f"{target.rstrip('/')}._writing-{uuid.uuid4().hex[:8]}"
+    writer = rows.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staging)
+    written = spark.read.schema(rows.schema).parquet(staging)
+    repeated = written.groupBy(*key).count().filter("count > 1").select(key[0]).limit(1).collect()
+    if repeated:
+        raise KeyConflictError(f"unique key conflict for {key[0]} {repeated[0][0]}")
+    rename_path(spark, staging, target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 def write_month_partitions(df: DataFrame, target: str, month: str = "month") -> None:
     """Write ``df`` partitioned by its month column, replacing only the months written."""
     (

@@ -55,7 +55,8 @@ def late_report_audit(raw: DataFrame, facts: DataFrame) -> DataFrame:
     rows = hourly_reports(raw).select("STATION", F.col("hr").alias("date")).join(marks, "STATION", "inner")
     late = rows.filter(F.to_date("date") <= F.to_date("mark"))
     counts = late.groupBy("STATION", "mark").agg(F.count(F.lit(1)).alias("late_rows"))
-    stored = facts.select(F.col("station").alias("STATION"), "date").distinct()
+    late_stations = bounded_broadcast(counts.select("STATION"))
+    stored = facts.select(F.col("station").alias("STATION"), "date").join(late_stations, "STATION", "left_semi")
     hours = late.select("STATION", "date").distinct().join(stored, ["STATION", "date"], "left_anti")
     unstored = hours.groupBy("STATION").agg(F.count(F.lit(1)).alias("unstored_hours"))
     return counts.join(unstored, "STATION", "left").select(

@@ -29,13 +29,16 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 def _stored_keys_near(batch: DataFrame, stored: DataFrame, key: list[str], date: str | None) -> DataFrame:
     """Stored keys that can collide with the batch: within the batch's time span."""
-    keys = stored.select(*key)
+    keys = stored
     if date is not None:
         lo, hi = batch.agg(F.min(date), F.max(date)).first()
         if lo is None:
-            return keys.limit(0)
+            return stored.select(*key).limit(0)
         keys = keys.filter(F.col(date).between(lo, hi))
-    return keys
+        if "month" in stored.columns:
+            # A store compacted into month partitions is pruned to the batch's months.
+            keys = keys.filter(F.col("month").between(F.trunc(F.lit(lo), "month"), F.trunc(F.lit(hi), "month")))
+    return keys.select(*key)
 
 
 def append_unique(
@@ -100,10 +103,17 @@ def write_unique_table(rows: DataFrame, target: str, key: list[str], partition_b
     return spark.read.schema(rows.schema).parquet(target)
 
 
-def write_month_partitions(df: DataFrame, target: str, month: str = "month") -> None:
-    """Write ``df`` partitioned by its month column, replacing only the months written."""
+def write_month_partitions(df: DataFrame, target: str, month: str = "month", order: list[str] | None = None) -> None:
+    """Write ``df`` partitioned by its month column, replacing only the months written.
+
+    Rows are range-partitioned on (month, *order), so a month spreads over
+    several tasks and each writes a few sorted files, instead of one task
+    writing a whole month.
+    """
+    keys = [month, *(order or [])]
     (
-        df.repartition(month)
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(month)

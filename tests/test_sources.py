@@ -94,3 +94,21 @@ def test_fetch_ranges_with_stub_opener(spark):
     )
     got = fetch_ranges(requests, opener=opener).orderBy("fetch_id").collect()
     assert [(r.fetch_id, r.status, r.seq) for r in got] == [(1, 200, 1), (2, 500, None)]
+
+
+def test_list_landed_files_and_land_folder(spark, scratch):
+    from wxledger.plans.meters import land_folder
+    from wxledger.sources.landed import list_landed_files
+
+    m = "10000000000000001"
+    base = f"{scratch}/meters"
+    header_old = "meter_id,usage_date,start_time,end_time,kwh,read_kind"
+    header_new = "meter_id,usage_date,start_time,end_time,kwh,read_kind,flow"
+    write(f"{base}/{m}/20230601.csv", [header_old, f"{m},06/01/2023,00:00,00:15,0.2,A"])
+    write(f"{base}/{m}/20230701.csv", [header_new, f'{m},07/01/2023,00:00,00:15,"1,204",A,Consumption'])
+    write(f"{base}/{m}/IntervalData.csv", [header_new, f"{m},07/01/2023,00:00,00:15,9,A,Consumption"])
+    listed = {r.file_name: r for r in list_landed_files(spark, base).collect()}
+    assert set(listed) == {"20230601.csv", "20230701.csv", "IntervalData.csv"}
+    assert listed["20230601.csv"].meter_id == m and listed["20230601.csv"].n_bytes > 0
+    got = land_folder(spark, base, f"{scratch}/out").orderBy("month").collect()
+    assert [(str(r.month), r.kwh, r.flow) for r in got] == [("2023-06-01", 0.2, None), ("2023-07-01", None, "Consumption")]

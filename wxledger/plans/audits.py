@@ -50,21 +50,23 @@ def late_report_audit(raw: DataFrame, facts: DataFrame) -> DataFrame:
 
     ``late_rows`` counts such rows (repeats included); ``unstored_hours``
     counts their distinct rounded hours the store lacks under every name.
+    The raw reports are read once: late rows are counted per station and
+    hour (combined map-side), and those hours are matched once against the
+    stored hours.
     """
     marks = bounded_broadcast(load_marks(facts).withColumnRenamed("station", "STATION"))
     rows = hourly_reports(raw).select("STATION", F.col("hr").alias("date")).join(marks, "STATION", "inner")
-    late = rows.filter(F.to_date("date") <= F.to_date("mark"))
-    counts = late.groupBy("STATION", "mark").agg(F.count(F.lit(1)).alias("late_rows"))
-    late_stations = bounded_broadcast(counts.select("STATION"))
-    stored = facts.select(F.col("station").alias("STATION"), "date").join(late_stations, "STATION", "left_semi")
-    hours = late.select("STATION", "date").distinct().join(stored, ["STATION", "date"], "left_anti")
-    unstored = hours.groupBy("STATION").agg(F.count(F.lit(1)).alias("unstored_hours"))
-    return counts.join(unstored, "STATION", "left").select(
-        F.col("STATION").alias("station"),
-        "mark",
-        "late_rows",
-        F.coalesce("unstored_hours", F.lit(0)).cast("bigint").alias("unstored_hours"),
+    per_hour = (
+        rows.filter(F.to_date("date") <= F.to_date("mark"))
+        .groupBy("STATION", "mark", "date")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+    stored = facts.select(F.col("station").alias("STATION"), "date").distinct().withColumn("_stored", F.lit(True))
+    flagged = per_hour.join(stored, ["STATION", "date"], "left")
+    return flagged.groupBy("STATION", "mark").agg(
+        F.sum("_n").alias("late_rows"),
+        F.count(F.when(F.col("_stored").isNull(), 1)).alias("unstored_hours"),
+    ).select(F.col("STATION").alias("station"), "mark", "late_rows", "unstored_hours")
 
 
 def store_key_audit(facts: DataFrame, catalog: DataFrame) -> DataFrame:

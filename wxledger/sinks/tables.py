@@ -103,6 +103,18 @@ def write_unique_table(rows: DataFrame, target: str, key: list[str], partition_b
     return spark.read.schema(rows.schema).parquet(target)
 
 
+def ensure_table(spark, location: str, schema) -> DataFrame:
+    """Create an empty table with ``schema`` at ``location`` unless one exists; return it."""
+    if not path_exists(spark, location):
+        spark.createDataFrame([], schema).write.mode("append").parquet(location)
+    return spark.read.schema(schema).parquet(location)
+
+
+def append_by_name(df: DataFrame, target: str, columns: list[str]) -> None:
+    """Append ``df`` to the table at ``target``, matching its columns by name."""
+    df.select(*columns).write.mode("append").parquet(target)
+
+
 def write_month_partitions(df: DataFrame, target: str, month: str = "month", order: list[str] | None = None) -> None:
     """Write ``df`` partitioned by its month column, replacing only the months written.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,5 +21,20 @@ def bounded_broadcast(small: DataFrame, max_rows: int | None = None) -> DataFram
     spark = small.sparkSession
     limit = broadcast_max_rows(spark) if max_rows is None else max_rows
     small = small.cache()
+    _CACHED.append(small)
     n = small.count()
     return F.broadcast(small) if n <= limit else small
+
+
+_CACHED: list[DataFrame] = []
+
+
+@contextmanager
+def released_caches():
+    """Unpersist the small sides cached inside the block when it ends (one micro-batch, say)."""
+    start = len(_CACHED)
+    try:
+        yield
+    finally:
+        while len(_CACHED) > start:
+            _CACHED.pop().unpersist()

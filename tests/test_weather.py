@@ -187,3 +187,17 @@ def test_results_ignore_partitioning_and_time_zone(spark, catalog):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old_tz)
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+
+
+def test_replay_of_one_run_day_equals_daily_load(spark, data_root):
+    from wxledger import jobs
+    from wxledger.sources.tables import read_table
+
+    folder = f"{data_root}/sf0.01"
+    raw, facts = read_table(spark, folder, "obs_raw"), read_table(spark, folder, "hrly_wx")
+    cat = parse_station_list(read_table(spark, folder, "station_lines"))
+    from wxledger.config import run_path
+
+    replayed = replay_daily_loads(raw, cat, facts, [dt.date(2024, 3, 15)], run_path(spark, "replay_one"))
+    daily = jobs.incremental_weather_load(spark, folder)
+    assert sorted(replayed.drop("run_date").collect()) == sorted(daily.collect())

@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the audit jobs, over views named after the stored tables."""
 
-from wxledger.plans.sql_fragments import CATALOG, TIMED, TIME_PATTERN, best_hourly, clean, settle, value
+from wxledger.plans.sql_fragments import CATALOG, TIME_PATTERN, TIMED, clean, value
 from wxledger.schemas import MEASURE_TYPES, MEASURES
 
 RUN_DAY = "2024-03-15"
@@ -178,5 +178,3 @@ SELECT station, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_
        min(t) AS min_drybulb, max(t) AS max_drybulb, avg(t) AS mean_drybulb, sum(p) AS precipitation
 FROM hours GROUP BY station, CAST(date_trunc('month', date) AS DATE)
 """
-
-__all__ = ["best_hourly", "settle"]

@@ -18,13 +18,7 @@ from wxledger.functions.times import report_day, report_time
 from wxledger.operators.dedup import keep_best, numeric_source_order, text_source_order, trim_last_day
 from wxledger.operators.joins import bounded_broadcast
 from wxledger.operators.reports import filter_report_types, hourly_reports
-from wxledger.plans.catalog import (
-    catalog_ids,
-    lookup_station_names,
-    name_table,
-    select_stations,
-    station_names,
-)
+from wxledger.plans.catalog import lookup_station_names, name_table, select_stations
 from wxledger.schemas import HOURLY_COLUMNS, HOURLY_KEY, MEASURE_TYPES, MEASURES
 from wxledger.sinks.tables import KeyConflictError, append_unique, write_run_report
 
@@ -309,7 +303,6 @@ def run_report(appended: DataFrame, as_of: str | dt.date, target: str | None = N
 __all__ = [
     "KeyConflictError",
     "backfill_range",
-    "catalog_ids",
     "coverage_summary",
     "dedup_exact_time",
     "dedup_hourly",
@@ -324,5 +317,4 @@ __all__ = [
     "plan_incremental_ranges",
     "run_report",
     "settled_hours_by_station",
-    "station_names",
 ]

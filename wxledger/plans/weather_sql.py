@@ -121,3 +121,48 @@ SELECT station, station_name, min(date) AS min_date, max(date) AS max_date FROM
 """
 
 COMPACT_HOURLY_STORE_SQL = f"SELECT {HOURLY_OUT} FROM hrly_wx"
+
+
+def _replay_run(prefix: str, facts: str, day: str, cutoff: str) -> str:
+    """CTEs of one replayed run: plan from ``facts``, load raw text before ``cutoff``, append."""
+    import datetime as _dt
+
+    next_day = (_dt.date.fromisoformat(day) + _dt.timedelta(days=1)).isoformat()
+    p = prefix
+    return f"""
+{p}marks AS (SELECT station, max(date) AS mark FROM {facts} GROUP BY station),
+{p}plan AS (
+    SELECT c.station, COALESCE(CAST(CAST(m.mark AS DATE) + 1 AS TIMESTAMP), TIMESTAMP '2000-01-01') AS start_
+    FROM (SELECT DISTINCT station FROM catalog) c LEFT JOIN {p}marks m USING (station)
+),
+{p}src AS (
+    SELECT h.* FROM hourly h JOIN {p}plan pl ON h.STATION = pl.station
+    WHERE h.DATE < '{cutoff}' AND h.ts >= pl.start_ - INTERVAL 1 DAY AND h.hr >= pl.start_
+      AND h.hr < TIMESTAMP '{next_day} 00:00:00'
+),
+{best_hourly(f"{p}src", f"{p}best")}, {settle(f"{p}best", f"{p}settled")},
+{p}loaded AS ({named(f"{p}settled")}),
+{p}appended AS (
+    SELECT * FROM {p}loaded l
+    WHERE NOT EXISTS (SELECT 1 FROM {facts} w
+                      WHERE w.station = l.station AND w.station_name = l.station_name AND w.date = l.date)
+),
+{p}facts AS (SELECT {HOURLY_OUT} FROM {facts} UNION ALL SELECT {HOURLY_OUT} FROM {p}appended)"""
+
+
+def daily_load_replay_sql(days: list[str], cutoff: str = "T10:00:00") -> str:
+    """Reference SQL of the replayed daily load: each run day sees the table the previous run left."""
+    ctes = [CATALOG, TIMED]
+    facts = "hrly_wx"
+    for i, day in enumerate(days):
+        ctes.append(_replay_run(f"r{i}_", facts, day, f"{day}{cutoff}"))
+        facts = f"r{i}_facts"
+    body = "\nUNION ALL\n".join(
+        f"SELECT {HOURLY_OUT}, DATE '{day}' AS run_date FROM r{i}_appended" for i, day in enumerate(days)
+    )
+    return "WITH " + ",".join(ctes) + "\n" + body
+
+
+DAILY_LOAD_REPLAY_SQL = daily_load_replay_sql(
+    ["2024-03-10", "2024-03-11", "2024-03-12", "2024-03-13", "2024-03-14", "2024-03-15"]
+)

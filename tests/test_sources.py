@@ -94,6 +94,8 @@ def test_fetch_ranges_with_stub_opener(spark):
     )
     got = fetch_ranges(requests, opener=opener).orderBy("fetch_id").collect()
     assert [(r.fetch_id, r.status, r.seq) for r in got] == [(1, 200, 1), (2, 500, None)]
+    with pytest.raises(Exception, match="station s failed with status 500"):
+        fetch_ranges(requests, opener=opener, on_error="fail").collect()
 
 
 def test_list_landed_files_and_land_folder(spark, scratch):

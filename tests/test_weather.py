@@ -201,3 +201,16 @@ def test_replay_of_one_run_day_equals_daily_load(spark, data_root):
     replayed = replay_daily_loads(raw, cat, facts, [dt.date(2024, 3, 15)], run_path(spark, "replay_one"))
     daily = jobs.incremental_weather_load(spark, folder)
     assert sorted(replayed.drop("run_date").collect()) == sorted(daily.collect())
+
+
+def test_fill_none_and_strict(spark, catalog):
+    from pyspark.errors import PySparkException
+
+    rows = [("90000100001", "2024-01-01T00:53:00", "FM-15", "7", None, "1.2.3", "T")]
+    raw = raw_reports(spark, rows)
+    kept = weather.normalize_observations(raw, catalog, fill=None).first()
+    assert kept.hourlydrybulbtemperature is None and kept.hourlyprecipitation is None
+    assert kept.hourlywinddirection is None
+    assert weather.normalize_observations(raw, catalog).first().hourlydrybulbtemperature == 0
+    with pytest.raises(PySparkException, match="1.2.3"):
+        weather.normalize_observations(raw, catalog, strict=True).collect()

@@ -30,12 +30,15 @@ def _date(value: str | dt.date) -> Column:
     return F.lit(str(value)).cast("date")
 
 
-def typed_reports(rows: DataFrame, time_col: str = "hr") -> DataFrame:
+def typed_reports(rows: DataFrame, time_col: str = "hr", fill: float | None = 0.0, strict: bool = False) -> DataFrame:
     """Project raw report rows to the stored names and types, keeping file order columns.
 
     ``time_col`` becomes the stored ``date``: the rounded hour by default.
-    Each measure's cleaned text is computed once in its own projection and
-    then typed, which keeps the generated code small.
+    Missing measures become ``fill`` (0; ``None`` keeps them null).  With
+    ``strict`` a measure whose cleaned text is still not a number fails the
+    job, naming the station and the text; otherwise it becomes null.  Each
+    measure's cleaned text is computed once in its own projection and then
+    typed, which keeps the generated code small.
     """
     present = [m for m in MEASURES if m in rows.columns]
     cleaned = rows.select(
@@ -48,6 +51,11 @@ def typed_reports(rows: DataFrame, time_col: str = "hr") -> DataFrame:
         *[F.col(m).alias(f"_raw_{m}") for m in present],
         *[clean_numeric(m).alias(f"_clean_{m}") for m in present],
     )
+    if strict:
+        for m in present:
+            bad = (F.col(f"_clean_{m}") != "") & F.col(f"_clean_{m}").try_cast("double").isNull()
+            message = F.concat(F.lit(f"unparsable {m} for station "), F.col("station"), F.lit(": "), F.col(f"_raw_{m}"))
+            cleaned = cleaned.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
     return cleaned.select(
         "station",
         "date",
@@ -56,7 +64,9 @@ def typed_reports(rows: DataFrame, time_col: str = "hr") -> DataFrame:
         "fetch_id",
         "seq",
         *[
-            value_from_clean(f"_raw_{m}", f"_clean_{m}", whole=MEASURE_TYPES[m] == "bigint").alias(m.lower())
+            value_from_clean(f"_raw_{m}", f"_clean_{m}", whole=MEASURE_TYPES[m] == "bigint", fill=fill).alias(
+                m.lower()
+            )
             for m in present
         ],
     )
@@ -89,7 +99,9 @@ def _last_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy("STATION").agg(F.to_date(F.max("hr")).alias("last_day"))
 
 
-def normalize_observations(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+def normalize_observations(
+    raw: DataFrame, catalog: DataFrame, fill: float | None = 0.0, strict: bool = False
+) -> DataFrame:
     """Raw reports to one typed hourly row per station and hour, in the stored layout.
 
     Keeps FM-12/FM-15/FM-16 reports with a valid time, rounds times to the
@@ -99,7 +111,7 @@ def normalize_observations(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     after deduplication: fewer rows to clean, spread over the shuffle's tasks.
     """
     best = dedup_hourly(hourly_reports(raw))
-    return lookup_station_names(typed_reports(best), catalog).select(*HOURLY_COLUMNS)
+    return lookup_station_names(typed_reports(best, fill=fill, strict=strict), catalog).select(*HOURLY_COLUMNS)
 
 
 def load_marks(facts: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def read_station_list_text(spark: SparkSession, paths: list[str]) -> DataFrame:
     Each list is a small text file read whole so that line numbers are exact;
     ``list_id`` numbers the files in path order.
     """
-    files = spark.read.text(paths, wholetext=True).select(F.input_file_name().alias("path"), "value")
+    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
     files = files.withColumn("list_id", F.dense_rank().over(Window.orderBy("path")))
     lines = files.select(
         F.col("list_id").cast("bigint").alias("list_id"),

@@ -48,7 +48,7 @@ def test_read_by_header_aligns_columns(spark, scratch):
     write(f"{scratch}/old/20230601.csv", ["meter_id,usage_date,kwh", "m1,06/01/2023,0.5"])
     write(f"{scratch}/new/20230701.csv", ["meter_id,usage_date,kwh,flow", "m1,07/01/2023,0.7,Consumption"])
     write(f"{scratch}/new2/20230801.csv", ["usage_date,meter_id,flow,kwh", "08/01/2023,m1,Surplus Generation,0.1"])
-    got = read_csv_by_header(spark, scratch).orderBy("usage_date").collect()
+    got = read_csv_by_header(spark, scratch, ["meter_id", "usage_date", "kwh", "flow"]).orderBy("usage_date").collect()
     assert [(r.meter_id, r.usage_date, r.kwh, r.flow, r.line_no) for r in got] == [
         ("m1", "06/01/2023", "0.5", None, 2),
         ("m1", "07/01/2023", "0.7", "Consumption", 2),

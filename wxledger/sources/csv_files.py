@@ -9,8 +9,6 @@ over tasks; one file is parsed by one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +17,14 @@ def _ddl(columns: list[str]) -> str:
     return ", ".join(f"`{c}` STRING" for c in columns)
 
 
-def read_numbered_lines(spark: SparkSession, paths: str | list[str], glob: str = "*.csv") -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, paths: str | list[str], glob: str = "*.csv", with_header: bool = False
+) -> DataFrame:
     """(path, pos, line) for every line of every file; ``pos`` 0 is the first line.
 
     A final empty line after the last newline is dropped; carriage returns are
-    removed from line ends.
+    removed from line ends.  With ``with_header`` each line also carries its
+    file's first line as ``header``.
     """
     files = (
         spark.read.option("recursiveFileLookup", True)
@@ -31,7 +32,11 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str], glob: str =
         .text(paths, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
-    lines = files.select("path", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
+    keep = ["path"]
+    if with_header:
+        files = files.withColumn("header", F.regexp_replace(F.substring_index("value", "\n", 1), "\r$", ""))
+        keep.append("header")
+    lines = files.select(*keep, F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
     lines = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
     return lines.filter(~((F.col("line") == "") & (F.col("pos") > 0)))
 
@@ -58,30 +63,23 @@ def read_csv_with_header(
     return parsed.select("path", "seq", *[F.nullif(F.col(f"_r.`{c}`"), F.lit("")).alias(c) for c in columns])
 
 
-def read_csv_by_header(spark: SparkSession, paths: str | list[str], glob: str = "*.csv") -> DataFrame:
-    """Read CSV files with differing headers into one table, columns matched by name.
+def read_csv_by_header(
+    spark: SparkSession, paths: str | list[str], columns: list[str], glob: str = "*.csv", max_fields: int = 64
+) -> DataFrame:
+    """Read CSV files whose headers differ in order or content, columns matched by name.
 
-    Files are grouped by their header line (one group per layout, a short
-    list gathered on the driver); each group is parsed with its own columns
-    and the groups are stacked by name, a column a layout lacks being null.
-    Returns ``path``, ``line_no`` (the header is line 1) and the columns.
+    Every line is parsed into positional fields and paired with the names in
+    its own file's header, so one scan serves every layout and nothing is
+    gathered on the driver.  Each of ``columns`` is taken by name; a column a
+    file lacks is null, and empty fields read as null.  Returns ``path``,
+    ``line_no`` (the header is line 1) and the columns.  Lines may hold up to
+    ``max_fields`` fields.
     """
-    lines = read_numbered_lines(spark, paths, glob)
-    headers = lines.filter(F.col("pos") == 0).select("path", F.col("line").alias("_header"))
-    layouts = [r[0] for r in headers.select("_header").distinct().collect()]
-    frames = []
-    for header in layouts:
-        columns = [c.strip() for c in header.split(",")]
-        files = headers.filter(F.col("_header") == header).select("path")
-        rows = lines.filter(F.col("pos") > 0).join(files, "path", "left_semi")
-        parsed = rows.select(
-            "path",
-            (F.col("pos") + 1).cast("bigint").alias("line_no"),
-            F.from_csv(F.col("line"), _ddl(columns), {"mode": "PERMISSIVE"}).alias("_r"),
-        )
-        frames.append(
-            parsed.select("path", "line_no", *[F.nullif(F.col(f"_r.`{c}`"), F.lit("")).alias(c) for c in columns])
-        )
-    if not frames:
-        raise FileNotFoundError(f"no files matching {glob} in {paths}")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    lines = read_numbered_lines(spark, paths, glob, with_header=True).filter(F.col("pos") > 0)
+    generic = ", ".join(f"f{i} STRING" for i in range(max_fields))
+    fields = F.from_csv(F.col("line"), generic, {"mode": "PERMISSIVE"})
+    names = F.transform(F.split(F.col("header"), ","), lambda c: F.trim(c))
+    values = F.array(*[fields.getField(f"f{i}") for i in range(max_fields)])
+    by_name = F.map_from_arrays(names, F.slice(values, 1, F.size(names)))
+    parsed = lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), by_name.alias("_m"))
+    return parsed.select("path", "line_no", *[F.nullif(F.col("_m")[c], F.lit("")).alias(c) for c in columns])

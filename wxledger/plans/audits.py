@@ -181,19 +181,15 @@ def measure_flag_profile(raw: DataFrame) -> DataFrame:
 def _measure_pairs(raw: DataFrame, keep_null: bool) -> DataFrame:
     """Distinct (measure, raw text) pairs over the 14 measure columns.
 
-    Each column is made distinct on its own (map-side combined) before the
-    union, so the shuffle carries distinct texts, not every row.
+    One scan unpivots the measure columns and one aggregation makes the pairs
+    distinct, combining map-side, so the shuffle carries distinct texts only.
     """
-    frames = []
-    for m in MEASURES:
-        col = raw.select(F.lit(m).alias("measure"), F.col(m).alias("raw"))
-        if not keep_null:
-            col = col.filter(F.col("raw").isNotNull())
-        frames.append(col.distinct())
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    pairs = raw.select(
+        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("raw")) for m in MEASURES])).alias("p")
+    ).select("p.measure", "p.raw")
+    if not keep_null:
+        pairs = pairs.filter(F.col("raw").isNotNull())
+    return pairs.distinct()
 
 
 def clean_numeric_pairs(raw: DataFrame) -> DataFrame:

@@ -101,3 +101,31 @@ def test_busiest_station_hours(spark, top):
     got = audits.busiest_station_hours(raw, top).collect()
     assert [r.rank_no for r in got] == [1, 2, 3]
     assert [r.n_reports for r in got] == sorted([r.n_reports for r in got], reverse=True)
+
+
+def test_approx_jobs_meet_their_error_bounds(spark, data_root):
+    import math
+
+    from wxledger import jobs
+    from wxledger.operators.reports import hourly_reports
+    from wxledger.sources.tables import read_table
+
+    folder = f"{data_root}/sf0.01"
+    raw = read_table(spark, folder, "obs_raw")
+    exact = dict(hourly_reports(raw).groupBy("STATION").agg(F.countDistinct("hr")).collect())
+    for r in jobs.approx_station_hour_coverage(spark, folder).collect():
+        n = exact[r.STATION]
+        assert r.approx_hours == n if n <= 100 else abs(r.approx_hours - n) <= 0.05 * n
+
+    hourly = jobs.normalize_observations(spark, folder)
+    groups = {}
+    for r in hourly.select("station", F.trunc("date", "month").alias("m"), "hourlydrybulbtemperature").collect():
+        groups.setdefault((r.station, r.m), []).append(r.hourlydrybulbtemperature)
+    for r in jobs.approx_measure_quantiles(spark, folder).collect():
+        values = sorted(groups[(r.station, r.month)])
+        assert r.n == len(values)
+        slack = max(1, 0.01 * len(values))
+        for q, est in ((0.5, r.p50), (0.95, r.p95)):
+            target = math.ceil(q * len(values))
+            ranks = [i + 1 for i, v in enumerate(values) if v == est]
+            assert ranks and min(abs(k - target) for k in ranks) <= slack

@@ -56,6 +56,13 @@ def test_read_by_header_aligns_columns(spark, scratch):
     ]
 
 
+def test_read_by_header_rejects_too_wide_files(spark, scratch):
+    write(f"{scratch}/wide.csv", [",".join(f"c{i}" for i in range(5)), "1,2,3,4,5"])
+    with pytest.raises(PySparkException, match="wide.csv"):
+        read_csv_by_header(spark, scratch, ["c0"], max_fields=4).collect()
+    assert read_csv_by_header(spark, scratch, ["c4"], max_fields=5).first().c4 == "5"
+
+
 def test_parse_report_body_by_name():
     body = ("DATE,STATION,Extra\n2024-01-01T00:00:00,9,x\n\n").encode()
     rows = parse_report_body(body)

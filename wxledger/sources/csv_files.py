@@ -72,13 +72,16 @@ def read_csv_by_header(
     its own file's header, so one scan serves every layout and nothing is
     gathered on the driver.  Each of ``columns`` is taken by name; a column a
     file lacks is null, and empty fields read as null.  Returns ``path``,
-    ``line_no`` (the header is line 1) and the columns.  Lines may hold up to
-    ``max_fields`` fields.
+    ``line_no`` (the header is line 1) and the columns.  A header with more
+    than ``max_fields`` names fails the read, naming the file, rather than
+    losing columns.
     """
     lines = read_numbered_lines(spark, paths, glob, with_header=True).filter(F.col("pos") > 0)
     generic = ", ".join(f"f{i} STRING" for i in range(max_fields))
     fields = F.from_csv(F.col("line"), generic, {"mode": "PERMISSIVE"})
     names = F.transform(F.split(F.col("header"), ","), lambda c: F.trim(c))
+    too_wide = F.raise_error(F.concat(F.lit(f"more than {max_fields} columns in "), F.col("path")))
+    lines = lines.filter(F.when(F.size(names) > max_fields, too_wide).otherwise(F.lit(True)))
     values = F.array(*[fields.getField(f"f{i}") for i in range(max_fields)])
     by_name = F.map_from_arrays(names, F.slice(values, 1, F.size(names)))
     parsed = lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), by_name.alias("_m"))

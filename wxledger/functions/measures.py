@@ -35,7 +35,7 @@ def clean_numeric(raw: Column | str, keep_sign: bool = True) -> Column:
     junk = F.translate(raw, "0123456789.", "")
     digits = (
         F.when(junk == "", raw)
-        .when((junk == "-") & raw.startswith("-"), F.substring(raw, 2, 1 << 20))
+        .when((junk == "-") & raw.startswith("-"), F.call_function("substr", raw, F.lit(2)))
         .otherwise(F.regexp_replace(raw, r"[^0-9.]", ""))
     )
     if not keep_sign:

@@ -33,27 +33,37 @@ def is_report_time(text: Column | str) -> Column:
     return F.coalesce(report_day(text).isNotNull(), F.lit(False))
 
 
-def report_time(text: Column | str) -> Column:
-    """Parse a report time text to TIMESTAMP_NTZ; invalid text gives null."""
-    text = _col(text)
-    return report_day(text).cast("timestamp_ntz") + F.make_dt_interval(
+def time_on_day(day: Column | str, text: Column | str) -> Column:
+    """The exact time of a report time text whose calendar ``day`` is already known."""
+    day, text = _col(day), _col(text)
+    return day.cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), _part(text, 12, 2), _part(text, 15, 2), _part(text, 18, 2).cast("decimal(18,6)")
     )
 
 
+def hour_on_day(day: Column | str, text: Column | str) -> Column:
+    """The nearest hour of a report time text whose calendar ``day`` is already known."""
+    day, text = _col(day), _col(text)
+    hour = _part(text, 12, 2)
+    past = _part(text, 15, 2) * 60 + _part(text, 18, 2)
+    up = (past > 1800) | ((past == 1800) & (hour % 2 == 1))
+    return day.cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), hour + F.when(up, 1).otherwise(0), F.lit(0), F.lit(0).cast("decimal(18,6)")
+    )
+
+
+def report_time(text: Column | str) -> Column:
+    """Parse a report time text to TIMESTAMP_NTZ; invalid text gives null."""
+    return time_on_day(report_day(text), text)
+
+
 def round_to_hour(text: Column | str) -> Column:
     """Nearest whole hour of a report time text; exact half hours go to the even hour.
 
     00:30:00 goes to 00:00, 01:30:00 to 02:00, 00:30:01 to 01:00, and 23:53
     rounds into the next day.  Invalid text gives null.
     """
-    text = _col(text)
-    hour = _part(text, 12, 2)
-    past = _part(text, 15, 2) * 60 + _part(text, 18, 2)
-    up = (past > 1800) | ((past == 1800) & (hour % 2 == 1))
-    return report_day(text).cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), hour + F.when(up, 1).otherwise(0), F.lit(0), F.lit(0).cast("decimal(18,6)")
-    )
+    return hour_on_day(report_day(text), text)
 
 
 def hour_index(ts: Column | str) -> Column:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxledger.functions.times import report_day, report_time, round_to_hour
+from wxledger.functions.times import hour_on_day, report_day, time_on_day
 from wxledger.schemas import HOURLY_REPORT_TYPES
 
 
@@ -28,13 +28,14 @@ def hourly_reports(raw: DataFrame, date_column: str = "DATE") -> DataFrame:
     to the even hour).  Spark resolves column names without regard to case,
     so the rounded hour must not be called ``date`` while raw ``DATE`` exists.
     """
-    rows = filter_report_types(raw).filter(report_day(date_column).isNotNull())
+    # The day is parsed once and both times are derived from it.
+    rows = filter_report_types(raw).withColumn("_day", report_day(date_column)).filter(F.col("_day").isNotNull())
     return rows.withColumns(
         {
-            "ts": report_time(date_column),
-            "hr": round_to_hour(date_column),
+            "ts": time_on_day("_day", date_column),
+            "hr": hour_on_day("_day", date_column),
         }
-    )
+    ).drop("_day")
 
 
 def union_batches(batches: list[DataFrame]) -> DataFrame:

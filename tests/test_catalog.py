@@ -82,3 +82,10 @@ def test_read_station_list_text(spark, scratch):
         ("90000100001", "A B", 8, 1),
         ("90000200002", "", 9, 1),
     ]
+
+
+def test_manual_station_without_name_is_dropped(spark):
+    manual = [("720637", "00223", "SUGAR LAND REGIONAL AIRPORT"), ("700001", "00001", None), ("700002", "00002", "")]
+    built = catalog.build_catalog(station_lines(spark), manual)
+    stations = {r.station for r in built.filter(F.col("list_id").isNull()).collect()}
+    assert stations == {"72063700223", "70000200002"}

@@ -83,11 +83,14 @@ def manual_station_rows(spark: SparkSession, manual: list[tuple[str, str, str]])
 
 
 def build_catalog(lines: DataFrame, manual: list[tuple[str, str, str]] = ()) -> DataFrame:
-    """Catalog rows: every parsed list line, then the manual stations."""
+    """Catalog rows: every parsed list line, then the manual stations.
+
+    A station without a name (null) is dropped; an empty name is kept.
+    """
     catalog = parse_station_list(lines)
     if manual:
         catalog = catalog.unionByName(manual_station_rows(lines.sparkSession, list(manual)))
-    return catalog
+    return catalog.filter(F.col("name").isNotNull())
 
 
 def load_or_bootstrap_catalog(

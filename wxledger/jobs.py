@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wxledger.config import run_path
 from wxledger.operators.reports import filter_report_types as _filter_report_types
+from wxledger.operators.dedup import trim_last_day as _trim_last_day
 from wxledger.operators.reports import hourly_reports
 from wxledger.plans import audits, catalog, meters, weather
 from wxledger.schemas import HOURLY_COLUMNS, HOURLY_KEY
@@ -163,9 +164,9 @@ def dedup_exact_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def trim_last_day(spark: SparkSession, folder: str) -> DataFrame:
     """Best hourly reports without each station's last day."""
-    from wxledger.operators.dedup import trim_last_day as _trim
-
-    return _trim(_dedup_hourly(spark, folder), "STATION", "date")
+    rows = hourly_reports(_t(spark, folder, "obs_raw"))
+    kept = _trim_last_day(weather.dedup_hourly(rows), "STATION", "hr", last_days=weather.raw_last_days(rows))
+    return kept.select("STATION", F.col("hr").alias("date"), "fetch_id", "seq", "SOURCE")
 
 
 def last_day_per_station(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,7 @@ def dedup_exact_time(rows: DataFrame, time_col: str = "DATE", station: str = "ST
     return keep_best(rows, [station, time_col], numeric_source_order(source))
 
 
-def _last_days(rows: DataFrame) -> DataFrame:
+def raw_last_days(rows: DataFrame) -> DataFrame:
     """Per station, the day of its latest rounded hour, from rows before deduplication.
 
     Deduplication keeps every (station, hour) group, so the maxima are the
@@ -161,7 +161,7 @@ def fetch_requests(plan: DataFrame, catalog: DataFrame, base: str) -> DataFrame:
 def full_history_rebuild_rows(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """All raw reports normalized to hourly rows, each station's last day held back."""
     rows = hourly_reports(raw)
-    kept = trim_last_day(dedup_hourly(rows), "STATION", "hr", last_days=_last_days(rows))
+    kept = trim_last_day(dedup_hourly(rows), "STATION", "hr", last_days=raw_last_days(rows))
     return lookup_station_names(typed_reports(kept), catalog).select(*HOURLY_COLUMNS)
 
 
@@ -243,7 +243,7 @@ def planned_rows(
         & (F.col("hr") >= F.col("_start"))
         & (F.col("hr") < end)
     )
-    kept = trim_last_day(dedup_hourly(rows), "STATION", "hr", last_days=_last_days(rows))
+    kept = trim_last_day(dedup_hourly(rows), "STATION", "hr", last_days=raw_last_days(rows))
     return lookup_station_names(typed_reports(kept), None, names=names).select(*HOURLY_COLUMNS)
 
 
@@ -324,6 +324,7 @@ __all__ = [
     "incremental_rows",
     "load_plan",
     "planned_rows",
+    "raw_last_days",
     "load_marks",
     "normalize_observations",
     "plan_incremental_ranges",

@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxledger.config import checkpoint_root
+from wxledger.sinks.tables import stage
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank_no") -> DataFrame:
     """Attach the 1-based position of each row in a total order, without one big task.
 
-    Rows are range-partitioned and sorted on ``order`` and written once to the
-    checkpoint folder, so partitions and their order are fixed.  Each
-    partition's row count gives its offset (a table with one row per
-    partition); a row's rank is its partition offset plus its position inside
-    the partition.
+    Rows are range-partitioned and sorted on ``order``; each row records its
+    partition and its increasing position inside it, and the result is
+    written once to the shared checkpoint folder so a retry cannot reshuffle
+    it.  Each partition's row count gives its offset (a table with one row
+    per partition, so its broadcast is bounded by the partition count); a
+    row's rank is its partition offset plus its position inside the partition.
     """
-    checkpoint_root(df.sparkSession)
-    sorted_rows = (
+    sorted_rows = stage(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
-        .checkpoint(eager=True)
+        .withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}),
+        "ranked",
     )
     sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     offsets = sizes.withColumn(

@@ -214,3 +214,24 @@ def test_fill_none_and_strict(spark, catalog):
     assert weather.normalize_observations(raw, catalog).first().hourlydrybulbtemperature == 0
     with pytest.raises(PySparkException, match="1.2.3"):
         weather.normalize_observations(raw, catalog, strict=True).collect()
+
+
+def test_load_appends_into_compacted_month_partitions(spark, catalog, scratch):
+    from wxledger.sinks.tables import compact_table
+
+    raw = raw_reports(spark, OBSERVATIONS)
+    first = raw.filter(F.col("DATE") < "2024-01-02T10:00:00")
+    weather.incremental_load(first, catalog, empty_facts(spark), f"{scratch}/flat", "2024-01-02")
+    store = f"{scratch}/store"
+    compact_table(spark.read.parquet(f"{scratch}/flat"), store, ["station", "date"])
+    more = raw.unionByName(
+        raw_reports(spark, [("90000100001", "2024-02-03T05:53:00", "FM-15", "7", "60", "0", "10")], fetch_id=2)
+    )
+    facts = spark.read.parquet(store)
+    got = weather.incremental_load(more, catalog, facts, store, "2024-02-10", month_partitions=True)
+    assert sorted(r.date for r in got.collect()) == [H(2024, 1, 2, 0), H(2024, 1, 2, 1)]
+    assert sorted(d for d in os.listdir(store) if not d.startswith(("_", "."))) == ["month=2024-01-01"]
+    stored = spark.read.parquet(store)
+    again = weather.incremental_load(more, catalog, stored, store, "2024-02-10", month_partitions=True)
+    assert again.count() == 0
+    assert spark.read.parquet(store).count() == 6

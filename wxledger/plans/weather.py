@@ -284,6 +284,7 @@ def incremental_load(
     default_start: str | dt.date = DEFAULT_START,
     pattern: str | None = None,
     ids: list[str] | tuple = (),
+    month_partitions: bool = False,
 ) -> DataFrame:
     """Run the daily load: plan, read, normalize, hold back, append, report.
 
@@ -291,9 +292,16 @@ def incremental_load(
     new rows are appended to.  Returns the rows appended.  In ``error`` mode a
     conflicting key fails the run naming the station.  When ``report_target``
     is given the run's coverage summary is published there under ``as_of``.
+    With ``month_partitions`` the rows are appended into ``month=`` partitions,
+    the layout of a compacted store.
     """
     batch = incremental_rows(raw, catalog, facts, as_of, lookback_days, default_start, pattern, ids)
-    appended = append_unique(batch, facts, target, HOURLY_KEY, mode=mode)
+    partition_by = None
+    if month_partitions:
+        batch = batch.withColumn("month", F.trunc("date", "month"))
+        partition_by = ["month"]
+    appended = append_unique(batch, facts, target, HOURLY_KEY, mode=mode, partition_by=partition_by)
+    appended = appended.select(*HOURLY_COLUMNS)
     if report_target is not None:
         run_report(appended, as_of, report_target)
     return appended

@@ -67,3 +67,32 @@ def test_cleaning_and_typing_match_the_rule(spark, values):
         assert r.c == cleaned(v), v
         assert r.w == typed(v, True), v
         assert r.f == typed(v, False), v
+
+
+tokens = st.text(alphabet="ABCÜé0123456789-.", min_size=1, max_size=6)
+gaps = st.text(alphabet=" \t", min_size=1, max_size=3)
+
+
+@st.composite
+def station_line(draw):
+    words = draw(st.lists(tokens, min_size=0, max_size=6))
+    seps = [draw(gaps) for _ in words]
+    lead, trail = draw(st.sampled_from(["", " ", "\t"])), draw(st.sampled_from(["", " ", "\r", " \r"]))
+    return lead + "".join(w + s for w, s in zip(words, seps)).rstrip(" \t") + trail
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(station_line(), min_size=1, max_size=40))
+def test_station_lines_split_like_python(spark, lines):
+    from wxledger.sources.station_list import parse_station_list
+
+    # Made-up lists: six preamble lines and a header, then the generated lines.
+    text = ["p"] * 6 + ["AWSMSC WBAN NAME"] + lines
+    df = spark.createDataFrame([(1, i + 1, t) for i, t in enumerate(text)], "list_id bigint, line_no int, line string")
+    got = [(r.line_no, r.awsmsc, r.wban, r.name) for r in parse_station_list(df).orderBy("line_no").collect()]
+    expected = []
+    for i, line in enumerate(lines, start=8):
+        parts = line.replace("\r", " ").split()
+        if len(parts) >= 2:
+            expected.append((i, parts[0], parts[1], " ".join(parts[2:])))
+    assert got == expected

@@ -103,6 +103,27 @@ def write_unique_table(rows: DataFrame, target: str, key: list[str], partition_b
     return spark.read.schema(rows.schema).parquet(target)
 
 
+# Bytes of input per output task when a writer range-partitions its rows.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """How many ranges to cut ``df`` into so each holds about ``target_bytes``.
+
+    Uses the optimizer's size estimate (file sizes for a scan), so no job
+    runs; never fewer ranges than the cluster's default parallelism.  When
+    the size is unknown the session's shuffle partition count is used.
+    """
+    spark = df.sparkSession
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = int(estimate if isinstance(estimate, int) else estimate.toString())
+    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
+    floor = spark.sparkContext.defaultParallelism
+    if size >= unknown:
+        return max(floor, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(floor, -(-size // target_bytes))
+
+
 def ensure_table(spark, location: str, schema) -> DataFrame:
     """Create an empty table with ``schema`` at ``location`` unless one exists; return it."""
     if not path_exists(spark, location):
@@ -124,7 +145,7 @@ def write_month_partitions(df: DataFrame, target: str, month: str = "month", ord
     """
     keys = [month, *(order or [])]
     (
-        df.repartitionByRange(*keys)
+        df.repartitionByRange(range_partitions(df), *keys)
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -141,8 +162,9 @@ def write_replacing_partitions(df: DataFrame, target: str, partition_by: list[st
 def compact_table(df: DataFrame, target: str, order: list[str], month_of: str = "date") -> DataFrame:
     """Rewrite a table into month partitions sorted by ``order``, rows unchanged.
 
-    Rows are range-partitioned on (month, *order), so a month and even a busy
-    station spread over many tasks, and each file is sorted.  The table is
+    Rows are range-partitioned on (month, *order) into ranges of about
+    ``TARGET_PARTITION_BYTES`` of input, so a month and even a busy station
+    spread over many tasks, and each file is sorted.  The table is
     written to a private folder next to ``target`` and published by one
     rename once the write has finished, so readers see no table or the whole
     new one.  ``target`` must not exist yet.
@@ -154,7 +176,7 @@ def compact_table(df: DataFrame, target: str, order: list[str], month_of: str =
     keyed = df.withColumn("month", F.trunc(F.col(month_of), "month"))
     sort_cols = ["month", *order]
     (
-        keyed.repartitionByRange(*sort_cols)
+        keyed.repartitionByRange(range_partitions(df), *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .write.partitionBy("month")
         .parquet(staging)

@@ -10,14 +10,14 @@ others through its distances to pivots.
 2. Inside the regions documents become pivots.  Each text joins the Voronoi
    region of the pivot it shares most with, their distance is worked out exactly,
    and texts within reach of it are linked.
-3. Regions that still hold several components are joined again with more pivots,
-   taken from all but the largest component.  Pairs whose distances to a common
-   pivot differ by more than the wanted distance cannot be neighbours (triangle
-   inequality) and are dropped.  A region is finished once all texts outside its
-   largest component have been pivots, so the result is exact.
+3. Regions that still hold several components are joined again, first with a few more
+   pivots and then each text with those of other components.  Pairs whose distances to a common pivot differ by
+   more than the wanted distance cannot be neighbours (triangle inequality) and
+   are dropped, as are those whose class counts differ too much.  A region too
+   large for one task is divided into parts that meet in pairs.
 
 Equal sets are joined once.  A large group of copies costs a few comparisons a
-text, never one for each pair.
+text, not one for each pair, and only pairs that may be near leave a task.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ from wxledger.sources.tables import read_table
 ORDER_SAMPLE = 10_000
 FREQUENT_IN_SAMPLE = 3
 CLASSES = 256
+REGION_PART = 1024
+REGION_PIVOTS = 8
+PAIRS_AT_ONCE = 50_000
 FILTER_BITS = 24
 _SIGNATURES = "doc_id bigint, n bigint, sum bigint, parity bigint, leads array<bigint>, sketch binary"
 
@@ -95,15 +98,17 @@ def _signatures(documents: DataFrame, size: int, percent: int, frequent: np.ndar
     return documents.mapInArrow(describe, _SIGNATURES)
 
 
-def _may_be_near(percent: int, n_a: Column, a: Column, n_b: Column, b: Column) -> Column:
-    """False where the class counts alone show too many differences between two sets."""
+def _near(percent: int, n: np.ndarray, m: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """False where class counts alone show too many differences between two sets."""
+    shared = -(-(n + m) * percent // (100 + percent))
+    return np.abs(a.astype(np.int16) - b).sum(axis=1) <= n + m - 2 * shared
+
 
+def _may_be_near(percent: int, n_a: Column, a: Column, n_b: Column, b: Column) -> Column:
     @F.arrow_udf("boolean")
     def near(n_a: pa.Array, a: pa.Array, n_b: pa.Array, b: pa.Array) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, CLASSES).astype(np.int16) for x in (a, b))
-        both = n_a.to_numpy() + n_b.to_numpy()
-        shared = -(-both * percent // (100 + percent))
-        return pa.array(np.abs(left - right).sum(axis=1) <= both - 2 * shared)
+        left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, CLASSES) for x in (a, b))
+        return pa.array(_near(percent, n_a.to_numpy(), n_b.to_numpy(), left, right))
 
     return near(n_a, a, n_b, b)
 
@@ -165,25 +170,73 @@ class _Join:
         return shared.select("a", "b", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= self.percent * union).alias("linked"))
 
 
-def _cross_pairs(regions: DataFrame, pivots: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs between components of a region, with up to ``pivots`` pivots each, and the regions not finished by them.
+def _region_pairs(table: pa.Table, percent: int, pivots: int | None) -> pa.RecordBatch:
+    """Pairs of different components within whole regions that may be near.
+
+    With ``pivots``, only those of each region's first few texts.
+    """
+    run, low, high, part, doc, n, component, home = (
+        table[c].to_numpy(zero_copy_only=False) for c in ("run", "low", "high", "part", "doc_id", "n", "component", "home")
+    )
+    distance = table["distance"].to_numpy(zero_copy_only=False)
+    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, CLASSES)
+    opens = np.flatnonzero(np.r_[True, (np.diff(run) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)]) if len(run) else np.zeros(0, int)
+    sizes = np.diff(np.r_[opens, len(run)])
+    partners = np.repeat(opens + sizes, sizes) - np.arange(len(run)) - 1
+    if pivots:
+        partners[np.arange(len(run)) - np.repeat(opens, sizes) >= pivots] = 0
+    before, found, at = np.r_[0, np.cumsum(partners)], [], 0
+    while at < len(run):
+        to = max(at + 1, int(np.searchsorted(before, before[at] + PAIRS_AT_ONCE, "right")) - 1)
+        left = np.repeat(np.arange(at, to), partners[at:to])
+        right = left + 1 + np.arange(len(left)) - np.repeat(before[at:to] - before[at], partners[at:to])
+        apart = (component[left] != component[right]) & ((low[left] == high[left]) | (part[left] != part[right]))
+        close = np.minimum(n[left], n[right]) * 100 >= np.maximum(n[left], n[right]) * percent
+        window = (home[left] != home[right]) | (np.abs(distance[left] - distance[right]) <= 1 - percent / 100 + 1e-9)
+        kept = apart & close & window
+        left, right = left[kept], right[kept]
+        near = _near(percent, n[left], n[right], sketch[left], sketch[right])
+        found.append(np.stack([left[near], right[near]]))
+        at = to
+    left, right = np.concatenate(found, axis=1) if found else np.zeros((2, 0), int)
+    swap = doc[left] > doc[right]
+    left, right = np.where(swap, right, left), np.where(swap, left, right)
+    # Texts often meet in several regions of a batch.
+    pairs = np.unique(np.stack([doc[left], doc[right], n[left], n[right]]), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in pairs], ["a", "b", "a_n", "b_n"])
+
+
+def _cross_pairs(regions: DataFrame, sketches: DataFrame, percent: int, pivots: int | None) -> DataFrame:
+    """Distinct pairs (a, b) that share a region, are not yet connected and may be near.
 
     ``regions`` has run, doc_id, n, component, home and distance.
     """
-    sizes = regions.groupBy("run", "component").agg(F.count("*").alias("members"))
-    largest = sizes.groupBy("run").agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.sum("members").alias("all"), F.max("members").alias("most"))
-    open_ones = largest.where(F.col("all") > F.col("most"))
-    rows = regions.join(open_ones, "run")
-    order = Window.partitionBy("run").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.where(F.col("component") != F.col("largest")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots)
-    p = chosen.select("run", *[F.col(c).alias(f"p_{c}") for c in ("doc_id", "n", "component", "home", "distance")])
-    reach = 1 - percent / 100
-    windows = F.coalesce((F.col("home") != F.col("p_home")) | (F.abs(F.col("distance") - F.col("p_distance")) <= reach + 1e-9), F.lit(True))
-    untested = F.coalesce(F.col("home") != F.col("p_doc_id"), F.lit(True)) & F.coalesce(F.col("p_home") != F.col("doc_id"), F.lit(True))
-    close = (F.least("n", "p_n") * 100 >= F.greatest("n", "p_n") * percent) & (F.col("component") != F.col("p_component"))
-    pairs = rows.join(p, "run").where(close & windows & untested).select(F.least("doc_id", "p_doc_id").alias("a"), F.greatest("doc_id", "p_doc_id").alias("b")).distinct()
-    unfinished = rows.where(F.col("all") - F.col("most") > pivots).select(regions.columns)
-    return pairs, unfinished
+    mixed = regions.groupBy("run").agg(F.count("*").alias("members"), F.min("component").alias("least"), F.max("component").alias("most"))
+    open_ones = mixed.where("least != most").select("run", F.ceil(F.col("members") / REGION_PART).alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    meets = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    rows = (
+        regions.join(open_ones, "run")
+        .join(sketches.select("doc_id", "sketch"), "doc_id")
+        .withColumns({"part": part, "other": meets})
+        .select("run", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part",
+                "doc_id", "n", "component", F.coalesce("home", "doc_id").alias("home"), F.coalesce("distance", F.lit(0.0)).alias("distance"), "sketch")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([rest, table]) if rest is not None else table
+            keys = np.stack([table[c].to_numpy() for c in ("run", "low", "high")])
+            whole = int(np.flatnonzero(np.r_[True, (np.diff(keys) != 0).any(axis=0)])[-1]) if len(table) else 0
+            yield _region_pairs(table.slice(0, whole), percent, pivots)
+            rest = table.slice(whole)  # its last region may go on in the next batch
+        if rest is not None:
+            yield _region_pairs(rest, percent, pivots)
+
+    keys = ["run", "low", "high"]
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a bigint, b bigint, a_n bigint, b_n bigint").distinct()
 
 
 def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,17 +275,12 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     measured = staged(join.measured(homes), "near-distances")
     links = measured.where("linked").select("a", "b")
     known = measured.select(F.col("a").alias("doc_id"), F.col("b").alias("home"), "distance")
-    active, pivots = regions.join(known, "doc_id", "left").select("run", "doc_id", "n", "home", "distance"), 16
-    while True:
-        components = connected_components(links)
-        labelled = active.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        pairs, unfinished = _cross_pairs(staged(labelled, "near-active"), pivots, percent)
-        found = staged(join.measured(staged(join.possible(pairs), "near-possible")), "near-distances")
-        links = links.unionByName(found.where("linked").select("a", "b"))
-        active = staged(unfinished.drop("component"), "near-unfinished")
-        if active.isEmpty():
-            break
-        pivots *= 8
+    regions = staged(regions.join(known, "doc_id", "left").select("run", "doc_id", "n", "home", "distance"), "near-homes")
+    for pivots in (REGION_PIVOTS, None):
+        # The first pass joins most of a large group, so that the second has few pairs left.
+        labelled = regions.join(connected_components(links), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        possible = staged(_cross_pairs(staged(labelled, "near-labelled"), signatures, percent, pivots), "near-possible")
+        links = links.unionByName(staged(join.measured(possible), "near-distances").where("linked").select("a", "b"))
     components = connected_components(links).withColumnRenamed("doc_id", "first_id")
     return members.join(components, "first_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first_id").alias("component_id"))
 

@@ -149,10 +149,11 @@ def _packed_sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFram
 class _Join:
     """Compares pairs of documents exactly; reads only what earlier filters leave."""
 
-    def __init__(self, signatures: DataFrame, percent: int):
+    def __init__(self, documents: DataFrame, signatures: DataFrame, size: int, percent: int):
+        self.documents = documents
         self.sketches = signatures.select("doc_id", "n", "sketch")
+        self.size = size
         self.percent = percent
-        self.sets: DataFrame | None = None
 
     def side(self, table: DataFrame, name: str) -> DataFrame:
         return table.select(*[F.col(c).alias(name if c == "doc_id" else f"{name}_{c}") for c in table.columns])
@@ -164,7 +165,9 @@ class _Join:
 
     def measured(self, pairs: DataFrame) -> DataFrame:
         """Possible pairs with their distance and whether they are linked."""
-        both = pairs.join(self.side(self.sets, "a"), "a").join(self.side(self.sets, "b"), "b")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+        sets = staged(_packed_sets(self.documents, wanted, self.size), "near-sets")
+        both = pairs.join(self.side(sets, "a"), "a").join(self.side(sets, "b"), "b")
         shared = both.select("a", "b", (F.col("a_n") + F.col("b_n")).alias("both"), _shared(F.col("a_runs"), F.col("b_runs")).alias("shared"))
         union = F.col("both") - F.col("shared")
         return shared.select("a", "b", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= self.percent * union).alias("linked"))
@@ -266,12 +269,11 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
         .select("run", "doc_id", "n", "pivot"),
         "near-regions",
     )
-    join = _Join(signatures, percent)
+    join = _Join(documents, signatures, size, percent)
     nearest = (
         regions.where("doc_id != pivot").groupBy("doc_id", "pivot").count().groupBy("doc_id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
     )
     homes = staged(join.possible(nearest.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))), "near-homes")
-    join.sets = staged(_packed_sets(documents, regions.select("doc_id").distinct(), size).join(firsts, "doc_id", "left_semi"), "near-sets")
     measured = staged(join.measured(homes), "near-distances")
     links = measured.where("linked").select("a", "b")
     known = measured.select(F.col("a").alias("doc_id"), F.col("b").alias("home"), "distance")

@@ -197,11 +197,11 @@ def repeat_documents(documents: DataFrame, **options) -> DataFrame:
 
     Takes the options of `mix_sources`.
     """
-    size = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("long")
-    taken = mix_sources(documents, **options).where("copies > 0").select(*[F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "size", "copies")])
-    same = [F.col("doc_id").eqNullSafe(F.col("_doc_id")), F.col("source").eqNullSafe(F.col("_source")), size == F.col("_size")]
-    copies = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return documents.join(taken, same).withColumn("_copy", copies).select([documents[c] for c in documents.columns])
+    size = F.coalesce(F.regexp_count(documents["text"], F.lit(WORD)), F.lit(0))
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    taken = mix_sources(documents, **options).where("copies > 0").select("doc_id", "source", "size", copies.alias("copy"))
+    same = [documents[c].eqNullSafe(taken[c]) for c in ("doc_id", "source")] + [size == taken["size"]]
+    return documents.join(taken, same).select([documents[c] for c in documents.columns])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from wxledger.sinks.tables import (
     KeyConflictError,
     append_by_name,
+    append_unique,
     compact_table,
     ensure_table,
     write_month_partitions,
@@ -46,6 +48,36 @@ def test_run_report_replaces_its_run_date(spark, scratch):
     assert sorted((r.run_date, r.station) for r in got.collect()) == [(D(2024, 3, 14), "a"), (D(2024, 3, 15), "b")]
 
 
+def test_run_report_of_an_empty_run_clears_its_day(spark, scratch):
+    schema = "run_date date, station string, n int"
+    first = write_run_report(spark.createDataFrame([], schema), f"{scratch}/r", "2024-03-15")
+    assert first.count() == 0 and first.columns == ["run_date", "station", "n"]
+    write_run_report(spark.createDataFrame([(D(2024, 3, 15), "a", 2)], schema), f"{scratch}/r", "2024-03-15")
+    assert write_run_report(spark.createDataFrame([], schema), f"{scratch}/r", "2024-03-15").count() == 0
+
+
+def test_empty_table_can_be_compacted(spark, scratch):
+    empty = spark.createDataFrame([], "station string, date timestamp_ntz")
+    assert compact_table(empty, f"{scratch}/c", ["station", "date"]).count() == 0
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Chicago", "Asia/Kolkata"])
+def test_unique_append_is_the_same_in_every_time_zone(spark, scratch, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        hours = spark.range(24).selectExpr("'s' AS station", "timestamp_ntz'2024-03-10 00:00:00' + make_dt_interval(0, id) AS date")
+        for partition_by in (None, ["month"]):
+            rows = hours.withColumn("month", F.trunc("date", "month")) if partition_by else hours
+            target = f"{scratch}/{'months' if partition_by else 'flat'}"
+            rows.write.parquet(target)
+            stored = spark.read.parquet(target)
+            assert append_unique(rows, stored, target, ["station", "date"], mode="skip", partition_by=None).count() == 0
+            with pytest.raises(KeyConflictError, match="station s"):
+                append_unique(rows, stored, target, ["station", "date"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_unique_table_publishes_or_refuses(spark, scratch):
     rows = spark.createDataFrame([("s", 1), ("s", 2)], "station string, k int")
     got = write_unique_table(rows, f"{scratch}/ok", ["station", "k"])

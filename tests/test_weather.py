@@ -163,6 +163,15 @@ def test_backfill_chunks_restart(spark, catalog, scratch):
     assert sorted(got.collect()) == sorted(whole.collect())
 
 
+def test_backfill_progress_belongs_to_its_stations(spark, catalog, scratch):
+    rows = [(s, "2023-01-05T10:00:00", "FM-15", "7", "1", None, None) for s in ("90000100001", "90000200002")]
+    raw, months = raw_reports(spark, rows), month_starts("2023-01-01", "2023-01-01")
+    for _ in range(2):
+        for station in ("90000100001", "90000200002"):
+            got = backfill_in_month_chunks(raw, catalog, months, f"{scratch}/rows", f"{scratch}/progress", [station])
+            assert [r.station for r in got.collect()] == [station]
+
+
 def test_replay_appends_each_key_once(spark, catalog, scratch):
     raw = raw_reports(spark, OBSERVATIONS)
     days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]

@@ -1,4 +1,4 @@
-"""Session settings the jobs rely on: shared work folder and size limits."""
+"""Session settings the jobs rely on: the shared work folder."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Largest number of rows a per-station or per-meter table may have to be
-# broadcast to every task.  Above it joins fall back to a shuffle join, where
-# adaptive execution splits skewed partitions.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_MAX_ROWS_CONF = "wxledger.broadcast.maxRows"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,7 +33,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of a job under the shared folder."""
     return f"{checkpoint_root(spark)}/wxledger/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_max_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))

@@ -341,12 +341,12 @@ def meter_month_plan(spark: SparkSession, folder: str) -> DataFrame:
 def meter_interval_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Typed interval rows written into month partitions at a new location."""
     target = run_path(spark, "meter_intervals")
-    return meters.land_intervals(_t(spark, folder, "meter_reads"), _t(spark, folder, "landed_files"), target)
+    return meters.land_intervals(_t(spark, folder, "meter_reads"), target)
 
 
 def meter_read_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Interval rows quarantined with a reason, written to a quarantine table."""
-    bad = meters.validate_reads(_t(spark, folder, "meter_reads"), _t(spark, folder, "landed_files"))
+    bad = meters.validate_reads(_t(spark, folder, "meter_reads"))
     target = run_path(spark, "meter_quarantine")
     bad.write.parquet(target)
     return spark.read.parquet(target)
@@ -358,7 +358,7 @@ def meter_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _meter_weather(spark: SparkSession, folder: str) -> DataFrame:
-    intervals = meters.typed_intervals(_t(spark, folder, "meter_reads"), _t(spark, folder, "landed_files"))
+    intervals = meters.typed_intervals(_t(spark, folder, "meter_reads"))
     return meters.meter_weather_hourly(intervals, _t(spark, folder, "hrly_wx"))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxledger.functions.measures import whole_number
-from wxledger.operators.joins import bounded_broadcast
 
 
 def keep_best(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -57,5 +56,5 @@ def trim_last_day(
     """
     if last_days is None:
         last_days = last_day_per_station(df, station, date)
-    last_days = bounded_broadcast(last_days.select(F.col(station), F.col("last_day").alias("_last_day")))
+    last_days = last_days.select(F.col(station), F.col("last_day").alias("_last_day"))
     return df.join(last_days, station, "inner").filter(F.to_date(date) < F.col("_last_day")).drop("_last_day")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wxledger.functions.measures import clean_numeric, measure_flag_kind, measure_value, whole_number
 from wxledger.functions.times import hour_index, is_report_time, report_time, round_to_hour
-from wxledger.operators.joins import bounded_broadcast
 from wxledger.operators.ordering import global_rank
 from wxledger.operators.reports import hourly_reports
 from wxledger.plans.catalog import station_names
@@ -26,7 +25,7 @@ def _date(value: str | dt.date):
 def station_load_lag(catalog: DataFrame, facts: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Per catalog id: latest stored hour (any name) and days from its day to ``as_of``."""
     ids = catalog.select("station").distinct()
-    marks = bounded_broadcast(load_marks(facts))
+    marks = load_marks(facts)
     return ids.join(marks, "station", "left").select(
         "station", "mark", F.datediff(_date(as_of), F.to_date("mark")).cast("int").alias("lag_days")
     )
@@ -54,7 +53,7 @@ def late_report_audit(raw: DataFrame, facts: DataFrame) -> DataFrame:
     hour (combined map-side), and those hours are matched once against the
     stored hours.
     """
-    marks = bounded_broadcast(load_marks(facts).withColumnRenamed("station", "STATION"))
+    marks = load_marks(facts).withColumnRenamed("station", "STATION")
     rows = hourly_reports(raw).select("STATION", F.col("hr").alias("date")).join(marks, "STATION", "inner")
     per_hour = (
         rows.filter(F.to_date("date") <= F.to_date("mark"))
@@ -76,7 +75,7 @@ def store_key_audit(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     not_on_hour: times with minutes or seconds; unknown_station: ids missing
     from the catalog; name_differs: names other than the id's first catalog name.
     """
-    names = bounded_broadcast(station_names(catalog).withColumn("_known", F.lit(True)))
+    names = station_names(catalog).withColumn("_known", F.lit(True))
     keyed = facts.select("station", "station_name", "date").join(names.withColumnRenamed("station_name", "_first"), "station", "left")
     per_station = keyed.groupBy("station").agg(
         F.count(F.when((F.minute("date") != 0) | (F.second("date") != 0), 1)).alias("not_on_hour"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +30,12 @@ def _month_end(month: dt.date) -> dt.date:
     return (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
 
 
-def recorded_chunks(spark, progress: str) -> set[dt.date]:
-    """Months already finished, read from the progress table (one row per month)."""
+def recorded_chunks(spark, progress: str, selection: str) -> set[dt.date]:
+    """Months already finished for a selection of stations (one row per month and selection)."""
     if not path_exists(spark, progress):
         return set()
-    return {r[0] for r in spark.read.parquet(progress).select("month").distinct().collect()}
+    done = spark.read.parquet(progress).filter(F.col("selection") == selection)
+    return {r[0] for r in done.select("month").distinct().collect()}
 
 
 def backfill_in_month_chunks(
@@ -49,20 +51,24 @@ def backfill_in_month_chunks(
     Each chunk's rows are written as their own partition of ``target`` (a
     rerun of a chunk replaces it, so no month is written twice) and the
     month is then recorded in ``progress``.  A restarted run skips recorded
-    months and continues with the next unfinished one.  Returns all rows.
+    months and continues with the next unfinished one.  Runs for other
+    stations keep their own chunks and progress.  Returns this run's rows.
     """
     spark = raw.sparkSession
-    done = recorded_chunks(spark, progress)
+    selection = hashlib.sha256(",".join(sorted(stations)).encode()).hexdigest()[:16] if stations else "all"
+    done = recorded_chunks(spark, progress, selection)
     for month in sorted(months):
         if month in done:
             continue
         rows = backfill_range(raw, catalog, month, _month_end(month), stations)
-        write_replacing_partitions(rows.withColumn("chunk", F.lit(month)), target, ["chunk"])
-        spark.createDataFrame([(month, dt.datetime.now())], "month date, finished_at timestamp").write.mode(
-            "append"
-        ).parquet(progress)
-    schema = T.StructType(HOURLY_SCHEMA.fields + [T.StructField("chunk", T.DateType())])
-    return spark.read.schema(schema).parquet(target).select(*HOURLY_COLUMNS)
+        rows = rows.withColumns({"selection": F.lit(selection), "chunk": F.lit(month)})
+        write_replacing_partitions(rows, target, ["selection", "chunk"])
+        finished = [(selection, month, dt.datetime.now())]
+        finished = spark.createDataFrame(finished, "selection string, month date, finished_at timestamp")
+        finished.write.mode("append").parquet(progress)
+    keys = [T.StructField("selection", T.StringType()), T.StructField("chunk", T.DateType())]
+    written = spark.read.schema(T.StructType(HOURLY_SCHEMA.fields + keys)).parquet(target)
+    return written.filter(F.col("selection") == selection).select(*HOURLY_COLUMNS)
 
 
 def replay_daily_loads(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxledger.operators.joins import bounded_broadcast
 from wxledger.schemas import CATALOG_SCHEMA
 from wxledger.sources.station_list import parse_station_list
 from wxledger.sources.tables import path_exists
@@ -42,7 +41,7 @@ def select_stations(catalog: DataFrame, pattern: str | None = DEFAULT_PATTERN, i
 def name_table(catalog: DataFrame) -> DataFrame:
     """Materialized id -> first-name table, broadcast when its size is proven small."""
     names = station_names(catalog).select(F.col("station").alias("_sid"), "station_name", F.lit(True).alias("_known"))
-    return bounded_broadcast(names)
+    return names
 
 
 def lookup_station_names(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wxledger.functions.measures import clean_numeric, value_from_clean
 from wxledger.functions.times import report_day, report_time
 from wxledger.operators.dedup import keep_best, numeric_source_order, text_source_order, trim_last_day
-from wxledger.operators.joins import bounded_broadcast
 from wxledger.operators.reports import filter_report_types, hourly_reports
 from wxledger.plans.catalog import lookup_station_names, name_table, select_stations
 from wxledger.schemas import HOURLY_COLUMNS, HOURLY_KEY, MEASURE_TYPES, MEASURES
@@ -132,7 +131,7 @@ def plan_incremental_ranges(
     twice gets one range; ranges that would start after ``as_of`` are dropped.
     """
     ids = stations.select("station").distinct()
-    marks = bounded_broadcast(load_marks(facts))
+    marks = load_marks(facts)
     start = F.coalesce(F.date_add(F.to_date("mark"), 1 - lookback_days), _date(default_start))
     plan = ids.join(marks, "station", "left").select(
         "station", start.alias("start_date"), _date(as_of).alias("end_date")
@@ -213,13 +212,11 @@ def load_plan(
 ) -> DataFrame:
     """Per station id, the first hour a load keeps: midnight after its mark's day.
 
-    Materialized once and broadcast when its size is proven small, so a run
-    or a stream reads the stored marks one time.
     """
     marks = load_marks(facts)
     start = F.coalesce(F.date_add(F.to_date("mark"), 1), _date(default_start)).cast("timestamp_ntz")
     plan = stations.select("station").distinct().join(marks, "station", "left")
-    return bounded_broadcast(plan.select(F.col("station").alias("STATION"), start.alias("_start")))
+    return plan.select(F.col("station").alias("STATION"), start.alias("_start"))
 
 
 def planned_rows(
@@ -264,6 +261,11 @@ def incremental_rows(
     """
     stations = select_stations(catalog, pattern, ids) if (pattern or ids) else catalog
     plan = load_plan(stations, facts, default_start)
+    # Valid report times sort as text in time order, so these bounds reach the scan.
+    # A station without a mark moves the lower one back to ``default_start``.
+    first = plan.agg(F.date_format(F.date_sub(F.min("_start").cast("date"), lookback_days), "yyyy-MM-dd")).first()[0]
+    end = str(dt.date.fromisoformat(str(as_of)) + dt.timedelta(days=1))
+    raw = raw.filter((F.col("DATE") >= (first or end)) & (F.col("DATE") < end))
     return planned_rows(raw, plan, name_table(catalog), as_of, lookback_days)
 
 
@@ -314,7 +316,7 @@ def run_report(appended: DataFrame, as_of: str | dt.date, target: str | None = N
     )
     if target is None:
         return report
-    published = write_run_report(report, target)
+    published = write_run_report(report, target, str(as_of))
     return published.filter(F.col("run_date") == _date(as_of)).select(
         "run_date", "station", "station_name", "min_date", "max_date"
     )

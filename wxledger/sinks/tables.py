@@ -31,13 +31,16 @@ def _stored_keys_near(batch: DataFrame, stored: DataFrame, key: list[str], date:
     """Stored keys that can collide with the batch: within the batch's time span."""
     keys = stored
     if date is not None:
-        lo, hi = batch.agg(F.min(date), F.max(date)).first()
-        if lo is None:
+        # Bounds travel as text: as Python datetimes they would shift with the session's time zone.
+        kind = stored.schema[date].dataType
+        ends = batch.agg(F.min(date).cast("string"), F.max(date).cast("string")).first()
+        if ends[0] is None:
             return stored.select(*key).limit(0)
+        lo, hi = (F.lit(end).cast(kind) for end in ends)
         keys = keys.filter(F.col(date).between(lo, hi))
         if "month" in stored.columns:
             # A store compacted into month partitions is pruned to the batch's months.
-            keys = keys.filter(F.col("month").between(F.trunc(F.lit(lo), "month"), F.trunc(F.lit(hi), "month")))
+            keys = keys.filter(F.col("month").between(F.trunc(lo, "month"), F.trunc(hi, "month")))
     return keys.select(*key)
 
 
@@ -52,17 +55,16 @@ def append_unique(
 ) -> DataFrame:
     """Append ``batch`` to the table at ``target`` under the unique ``key``; return the rows written.
 
-    ``stored`` is the table's current content.  The batch, and the stored
-    keys within its time span, are staged first: the batch's plan may read
-    the table being appended to, and the check and the write must see the
-    same rows.  In ``error`` mode a key already stored or repeated inside
+    ``stored`` is the table's current content.  The batch, and the rows left
+    of it, are staged first: their plans may read the table being appended
+    to, and the check, the write and the result must see the same rows.  In ``error`` mode a key already stored or repeated inside
     the batch fails the job naming a station and nothing is written; in
     ``skip`` mode such rows are left out.  Columns are written by name.
     """
     if mode not in ("error", "skip"):
         raise ValueError("mode must be 'error' or 'skip'")
     batch = stage(batch, "batch")
-    existing = stage(_stored_keys_near(batch, stored, key, date).distinct(), "stored_keys")
+    existing = _stored_keys_near(batch, stored, key, date)
     if mode == "error":
         clash = batch.join(existing, key, "left_semi").select(key[0])
         repeated = batch.groupBy(*key).count().filter("count > 1").select(key[0])
@@ -71,7 +73,7 @@ def append_unique(
             raise KeyConflictError(f"unique key conflict for {key[0]} {found[0][0]}")
         rows = batch
     else:
-        rows = batch.join(existing, key, "left_anti").dropDuplicates(key)
+        rows = stage(batch.join(existing, key, "left_anti").dropDuplicates(key), "new_rows")
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -182,10 +184,17 @@ def compact_table(df: DataFrame, target: str, order: list[str], month_of: str =
         .parquet(staging)
     )
     rename_path(spark, staging, target)
-    return spark.read.parquet(target)
+    return spark.read.schema(keyed.schema).parquet(target)
 
 
-def write_run_report(report: DataFrame, target: str, run_date: str = "run_date") -> DataFrame:
-    """Publish a run report under its run date; rerunning a run date replaces its rows."""
-    write_replacing_partitions(report, target, [run_date])
-    return report.sparkSession.read.parquet(target)
+def write_run_report(report: DataFrame, target: str, day: str | None = None, run_date: str = "run_date") -> DataFrame:
+    """Publish a run report under its run date; rerunning a run date replaces its rows.
+
+    With ``day`` the report holds that run date only, and replaces it even
+    when the run had nothing to report.
+    """
+    if day is None:
+        write_replacing_partitions(report, target, [run_date])
+    else:
+        report.drop(run_date).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{run_date}={day}")
+    return report.sparkSession.read.schema(report.schema).parquet(target).select(report.columns)

@@ -25,7 +25,7 @@ from wxledger.sources.tables import read_table
 
 LIMIT = 2048
 END_ID = 0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 RANK_BLOCKS = 256
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -44,10 +44,17 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = out = np.array(ids, "<u4").tobytes()
+        # Case doesn't matter to the tokenizer, and a mark after a letter is a token of its own.
+        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+            out = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word != word.lower():
+            out = self[word.lower()]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
+            out = np.array(ids, "<u4").tobytes()
+        self[word] = out
         return out
 
     def ids(self, text: str) -> bytes:

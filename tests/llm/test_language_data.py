@@ -88,8 +88,9 @@ def test_packing_places_every_token_once(spark, texts):
     assert (ends - got["length"] == got["offset"]).all() and ends.max() <= 256
     assert got["sequence_id"].nunique() <= 1.02 * got["length"].sum() / 256 + 1
     encoder = packing.WordEncoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read())
-    whole = encoder.tokenizer.encode("It's 12,5 Été\n\n<x> é ok", add_special_tokens=False).ids
-    assert encoder.ids("It's 12,5 Été\n\n<x> é ok") == np.array(whole, "<u4").tobytes()
+    body = "It's 12,5 Été\n\n<x> é ok. İ."
+    whole = encoder.tokenizer.encode(body, add_special_tokens=False).ids
+    assert encoder.ids(body) == np.array(whole, "<u4").tobytes()
     assert packing.pack_documents(table(spark, [])).count() == 0
 
 

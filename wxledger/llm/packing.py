@@ -46,8 +46,8 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        # Case doesn't matter to the tokenizer, and a mark after a letter is a token of its own.
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+        # Case doesn't matter to the tokenizer, and a mark after a plain letter is a token of its own.
+        if len(word) > 1 and word[-1] in ".," and word[-2].isascii() and word[-2].isalpha():
             out = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word != word.lower():
             out = self[word.lower()]

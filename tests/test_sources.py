@@ -56,11 +56,13 @@ def test_read_by_header_aligns_columns(spark, scratch):
     ]
 
 
-def test_read_by_header_rejects_too_wide_files(spark, scratch):
-    write(f"{scratch}/wide.csv", [",".join(f"c{i}" for i in range(5)), "1,2,3,4,5"])
-    with pytest.raises(PySparkException, match="wide.csv"):
-        read_csv_by_header(spark, scratch, ["c0"], max_fields=4).collect()
-    assert read_csv_by_header(spark, scratch, ["c4"], max_fields=5).first().c4 == "5"
+def test_csv_quotes_line_breaks_and_wide_files(spark, scratch):
+    # Made-up values with all that quoting allows.
+    write(f"{scratch}/my files/a.csv", ['"note","id"', '"say ""hi"", ok",1', '"two', 'lines",2', ",3"])
+    got = read_csv_with_header(spark, scratch, ["id", "note"]).orderBy("seq").collect()
+    assert [(r.seq, r.id, r.note) for r in got] == [(1, "1", 'say "hi", ok'), (2, "2", "two\nlines"), (3, "3", None)]
+    write(f"{scratch}/wide/b.csv", [",".join(f"c{i}" for i in range(100)), ",".join(map(str, range(100)))])
+    assert read_csv_by_header(spark, f"{scratch}/wide", ["c99", "c7", "other"]).collect()[0][1:] == (2, "99", "7", None)
 
 
 def test_parse_report_body_by_name():

@@ -1,88 +1,82 @@
-"""Landed CSV files read as text rows with their file and line number.
+"""Landed CSV files read as text rows with their file and record number.
 
-Raw report files and meter interval files are small per file (one station
-range or one meter month) but many.  Ties between reports are broken by line
-order, which Spark's CSV scan does not expose, so each file is read whole as
-text, split into numbered lines and parsed with ``from_csv``.  Files are spread
-over tasks; one file is parsed by one task.
+Spark's CSV reader parses the records, so quoted fields may hold commas, doubled
+quotes and line breaks.  It gives a file's records in order to one task, which
+numbers them and pairs their fields with the names in the file's own first
+record; records stream through, so no file is held whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _ddl(columns: list[str]) -> str:
-    return ", ".join(f"`{c}` STRING" for c in columns)
-
-
-def read_numbered_lines(
-    spark: SparkSession, paths: str | list[str], glob: str = "*.csv", with_header: bool = False
+def _records(
+    spark: SparkSession, paths: str | list[str], columns: list[str], glob: str, width: int, exact: bool
 ) -> DataFrame:
-    """(path, pos, line) for every line of every file; ``pos`` 0 is the first line.
+    """path, seq (1 is the first record after the header) and ``columns`` by name, all as text."""
+
+    def by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, seen, places = None, 0, {}
+        for batch in batches:
+            runs = batch.column(0).dictionary_encode()
+            of = runs.indices.to_pylist()
+            cuts = [0, *(i for i in range(1, len(of)) if of[i] != of[i - 1]), len(of)] if of else []
+            for low, high in zip(cuts, cuts[1:]):
+                part = batch.slice(low, high - low)
+                if part.column(0)[0].as_py() != path:
+                    path, seen = part.column(0)[0].as_py(), 0
+                    names = [(c[0].as_py() or "").lstrip("\ufeff").strip() for c in part.columns[1:]]
+                    places = {name: i for i, name in enumerate(names, start=1) if name}
+                    if exact and set(places) != set(columns):
+                        raise ValueError(f"unexpected header in {path}")
+                    part = part.slice(1)
+                nothing = pa.nulls(len(part), pa.string())
+                fields = [part.column(places[c]) if c in places else nothing for c in columns]
+                numbers = pa.array(range(seen + 1, seen + 1 + len(part)), pa.int64())
+                seen += len(part)
+                yield pa.RecordBatch.from_arrays([part.column(0), numbers, *fields], ["path", "seq", *columns])
 
-    A final empty line after the last newline is dropped; carriage returns are
-    removed from line ends.  With ``with_header`` each line also carries its
-    file's first line as ``header``.
-    """
     files = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", glob)
-        .text(paths, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
+        spark.read.schema(", ".join(f"f{i} STRING" for i in range(width)))
+        .options(recursiveFileLookup=True, pathGlobFilter=glob, multiLine=True, escape='"')
+        .csv(paths)
+        .select(F.col("_metadata.file_path").alias("path"), *[f"f{i}" for i in range(width)])
     )
-    keep = ["path"]
-    if with_header:
-        files = files.withColumn("header", F.regexp_replace(F.substring_index("value", "\n", 1), "\r$", ""))
-        keep.append("header")
-    lines = files.select(*keep, F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    lines = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
-    return lines.filter(~((F.col("line") == "") & (F.col("pos") > 0)))
+    texts = ", ".join(f"`{c}` STRING" for c in columns)
+    found = files.mapInArrow(by_name, f"path STRING, seq BIGINT, {texts}")
+    return found.select("path", "seq", *[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
 
 
 def read_csv_with_header(
     spark: SparkSession, paths: str | list[str], columns: list[str], glob: str = "*.csv"
 ) -> DataFrame:
-    """Read CSV files whose first line must be exactly ``columns`` joined by commas.
+    """Read CSV files whose header holds exactly ``columns``, in any order.
 
-    Returns ``path``, ``seq`` (1-based line number after the header) and every
-    column as text; empty fields read as null.  A file with another header
-    fails the read, naming the file.
+    Returns ``path``, ``seq`` (1-based record number after the header) and every
+    column as text; empty fields read as null and blank lines are no records.  A
+    file with another header fails the read, naming the file.
     """
-    expected = ",".join(columns)
-    lines = read_numbered_lines(spark, paths, glob)
-    bad_header = (F.col("pos") == 0) & (F.col("line") != F.lit(expected))
-    failure = F.raise_error(F.concat(F.lit("unexpected header in "), F.col("path")))
-    rows = lines.filter(F.when(bad_header, failure).otherwise(F.col("pos") > 0))
-    parsed = rows.select(
-        "path",
-        F.col("pos").cast("bigint").alias("seq"),
-        F.from_csv(F.col("line"), _ddl(columns), {"mode": "PERMISSIVE"}).alias("_r"),
-    )
-    return parsed.select("path", "seq", *[F.nullif(F.col(f"_r.`{c}`"), F.lit("")).alias(c) for c in columns])
+    # One field more than wanted shows a header that is too wide.
+    return _records(spark, paths, columns, glob, len(columns) + 1, exact=True)
 
 
 def read_csv_by_header(
-    spark: SparkSession, paths: str | list[str], columns: list[str], glob: str = "*.csv", max_fields: int = 64
+    spark: SparkSession, paths: str | list[str], columns: list[str], glob: str = "*.csv"
 ) -> DataFrame:
-    """Read CSV files whose headers differ in order or content, columns matched by name.
+    """Read CSV files whose headers differ in order, content or width, columns matched by name.
 
-    Every line is parsed into positional fields and paired with the names in
-    its own file's header, so one scan serves every layout and nothing is
-    gathered on the driver.  Each of ``columns`` is taken by name; a column a
-    file lacks is null, and empty fields read as null.  Returns ``path``,
-    ``line_no`` (the header is line 1) and the columns.  A header with more
-    than ``max_fields`` names fails the read, naming the file, rather than
-    losing columns.
+    A column a file lacks is null, and empty fields read as null.  Returns
+    ``path``, ``line_no`` (the record's number; the header is 1) and the columns.
     """
-    lines = read_numbered_lines(spark, paths, glob, with_header=True).filter(F.col("pos") > 0)
-    generic = ", ".join(f"f{i} STRING" for i in range(max_fields))
-    fields = F.from_csv(F.col("line"), generic, {"mode": "PERMISSIVE"})
-    names = F.transform(F.split(F.col("header"), ","), lambda c: F.trim(c))
-    too_wide = F.raise_error(F.concat(F.lit(f"more than {max_fields} columns in "), F.col("path")))
-    lines = lines.filter(F.when(F.size(names) > max_fields, too_wide).otherwise(F.lit(True)))
-    values = F.array(*[fields.getField(f"f{i}") for i in range(max_fields)])
-    by_name = F.map_from_arrays(names, F.slice(values, 1, F.size(names)))
-    parsed = lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), by_name.alias("_m"))
-    return parsed.select("path", "line_no", *[F.nullif(F.col("_m")[c], F.lit("")).alias(c) for c in columns])
+    # Headers are among the lines that hold a wanted name; no header is wider than the widest of those.
+    lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter=glob).text(paths)
+    named = reduce(lambda a, b: a | b, [F.col("value").contains(c) for c in columns])
+    commas = lines.where(named).agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0]
+    rows = _records(spark, paths, columns, glob, (commas or 0) + 1, exact=False)
+    return rows.select("path", (F.col("seq") + 1).alias("line_no"), *columns)

@@ -66,12 +66,12 @@ def test_csv_quotes_line_breaks_and_wide_files(spark, scratch):
 
 
 def test_parse_report_body_by_name():
-    body = ("DATE,STATION,Extra\n2024-01-01T00:00:00,9,x\n\n").encode()
+    body = "DATE,STATION,Extra\n2024-01-01T00:00:00,9,x\n\n"
     rows = parse_report_body(body)
     assert len(rows) == 1
     assert rows[0][REPORT_HEADER.index("STATION")] == "9"
     assert rows[0][REPORT_HEADER.index("SOURCE")] is None
-    assert parse_report_body(b"") == []
+    assert parse_report_body("") == []
 
 
 def test_fetch_ranges_with_files(spark, scratch):
@@ -80,7 +80,7 @@ def test_fetch_ranges_with_files(spark, scratch):
     requests = spark.createDataFrame(
         [
             (1, "90000100001", f"file://{scratch}/archive/1.csv", "S_2024-01-01_2024-01-02.csv"),
-            (2, "90000100001", f"file://{scratch}/archive/2.csv", "S_2024-01-03_2024-01-04.csv"),
+            (2, "90000100002", f"file://{scratch}/archive/2.csv", "S_2024-01-01_2024-01-02.csv"),
             (3, "90000100001", f"file://{scratch}/archive/3.csv", "S_2024-01-05_2024-01-06.csv"),
         ],
         "fetch_id bigint, station string, url string, file_name string",
@@ -88,7 +88,11 @@ def test_fetch_ranges_with_files(spark, scratch):
     got = fetch_ranges(requests, keep_dir=f"{scratch}/kept", tasks=2).orderBy("fetch_id", "seq").collect()
     assert [(r.fetch_id, r.status, r.seq) for r in got] == [(1, 200, 1), (1, 200, 2), (2, 200, None), (3, 404, None)]
     assert got[1].HourlyWindSpeed == "a,b"
-    assert sorted(os.listdir(f"{scratch}/kept")) == ["S_2024-01-01_2024-01-02.csv", "S_2024-01-03_2024-01-04.csv"]
+    kept = spark.read.text(f"{scratch}/kept", wholetext=True)
+    assert {(r.station, r.file_name) for r in kept.collect()} == {
+        (90000100001, "S_2024-01-01_2024-01-02.csv"), (90000100002, "S_2024-01-01_2024-01-02.csv")
+    }
+    assert "\n".join([HEADER, *LINES[:2], ""]) in {r.value for r in kept.collect()}
 
 
 def test_fetch_ranges_with_stub_opener(spark):

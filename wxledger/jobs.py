@@ -19,7 +19,7 @@ from wxledger.config import run_path
 from wxledger.operators.reports import filter_report_types as _filter_report_types
 from wxledger.operators.dedup import trim_last_day as _trim_last_day
 from wxledger.operators.reports import hourly_reports
-from wxledger.plans import audits, catalog, meters, weather
+from wxledger.plans import audits, catalog, meters, upkeep, weather
 from wxledger.schemas import HOURLY_COLUMNS, HOURLY_KEY
 from wxledger.sinks.tables import append_unique, compact_table, write_unique_table
 from wxledger.sources.station_list import parse_station_list as _parse_station_list
@@ -246,8 +246,18 @@ def append_unique_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return append_unique(rows, _t(spark, folder, "hrly_wx"), target, HOURLY_KEY, mode="skip").select(*HOURLY_COLUMNS)
 
 
-def incremental_weather_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily load for the run day; returns the appended rows and publishes a run report."""
+def incremental_weather_load(
+    spark: SparkSession, folder: str, run_day: str = RUN_DAY, store: str | None = None
+) -> DataFrame:
+    """The daily load for the run day; returns the appended rows and publishes a run report.
+
+    With ``store`` the load extends and compacts the live store there, which
+    starts with the rows of the stored table.
+    """
+    if store is not None:
+        if not upkeep.live_version(spark, store):
+            upkeep.publish_version(_t(spark, folder, "hrly_wx"), store)
+        return upkeep.load_day(_t(spark, folder, "obs_raw"), _catalog(spark, folder), store, run_day)
     facts = _t(spark, folder, "hrly_wx")
     root = run_path(spark, "daily_load")
     return weather.incremental_load(
@@ -255,11 +265,34 @@ def incremental_weather_load(spark: SparkSession, folder: str) -> DataFrame:
         _catalog(spark, folder),
         facts,
         target=f"{root}/hrly_wx_new",
-        as_of=RUN_DAY,
+        as_of=run_day,
         report_target=f"{root}/run_reports",
     )
 
 
+def daily_store_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A live store after the daily loads of two days, each seeing the reports of its morning."""
+    store = run_path(spark, "live_store")
+    upkeep.publish_version(_t(spark, folder, "hrly_wx"), store)
+    for day in REPLAY_DAYS[-2:]:
+        seen = _t(spark, folder, "obs_raw").filter(F.col("DATE") < f"{day}{REPLAY_CUTOFF}")
+        upkeep.load_day(seen, _catalog(spark, folder), store, day)
+    return upkeep.read_store(spark, store).select(*HOURLY_COLUMNS)
+
+
+def station_rename_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table with each hour once, under its station's catalog name, at a new location."""
+    rows = upkeep.merge_renamed_stations(_t(spark, folder, "hrly_wx"), _catalog(spark, folder))
+    return write_unique_table(rows, run_path(spark, "hrly_wx_merged"), ["station", "date"])
+
+
+def stored_gap_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows appended for hours missing inside the stored history."""
+    facts = _t(spark, folder, "hrly_wx")
+    rows = upkeep.missing_hour_rows(_t(spark, folder, "obs_raw"), _catalog(spark, folder), facts)
+    return append_unique(rows, facts, run_path(spark, "hrly_wx_repaired"), HOURLY_KEY, mode="skip")
+
+
 def weather_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage report of the run day's load, as published."""
     facts = _t(spark, folder, "hrly_wx")
@@ -352,6 +385,18 @@ def meter_read_validation(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def meter_month_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy drawn and returned per meter and month, with counts of estimated and rejected rows."""
+    return meters.month_usage(_t(spark, folder, "meter_reads"))
+
+
+def meter_weather_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly meter energy beside the station that covers the landed months best."""
+    intervals = meters.typed_intervals(_t(spark, folder, "meter_reads"))
+    stored = [_t(spark, folder, name) for name in ("hrly_wx", "hrly_wx_history")]
+    return meters.meter_weather_overlap(intervals, _t(spark, folder, "landed_files"), *stored)
+
+
 def meter_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Missing or incomplete months per meter."""
     return meters.meter_gap_report(_t(spark, folder, "landed_files"), _t(spark, folder, "meter_reads"))

@@ -118,3 +118,42 @@ SELECT meter_id,
        CASE WHEN count(DISTINCT drybulb) >= 2 THEN regr_r2(kwh, drybulb) END AS r2
 FROM joined GROUP BY meter_id
 """
+
+MONTH_USAGE_SQL = f"""
+WITH {_TYPED},
+checked AS (
+    SELECT *, usage_date IS NOT NULL AND date_trunc('month', usage_date) = month AND kwh IS NOT NULL AND kwh >= 0 AS good
+    FROM typed
+)
+SELECT meter_id, month,
+       coalesce(sum(kwh) FILTER (good AND (flow IS NULL OR flow = 'Consumption')), 0) AS drawn_kwh,
+       coalesce(sum(kwh) FILTER (good AND flow = 'Surplus Generation'), 0) AS returned_kwh,
+       count(*) FILTER (good) AS n_intervals,
+       count(*) FILTER (good AND read_kind = 'E') AS n_estimated,
+       count(*) FILTER (NOT good) AS n_rejected
+FROM checked GROUP BY meter_id, month
+"""
+
+METER_WEATHER_OVERLAP_SQL = f"""
+WITH {_TYPED},
+weather AS (
+    SELECT station, station_name, date, hourlydrybulbtemperature AS drybulb, 0 AS age FROM hrly_wx
+    UNION ALL SELECT station, station_name, date, hourlydrybulbtemperature, 1 FROM hrly_wx_history
+),
+chosen AS (
+    SELECT station FROM weather WHERE date_trunc('month', date) IN (SELECT month FROM landed WHERE month IS NOT NULL)
+    GROUP BY station ORDER BY count(DISTINCT date) DESC, station LIMIT 1
+),
+hours AS (
+    SELECT station, date AS hour, drybulb,
+           row_number() OVER (PARTITION BY date ORDER BY age, station_name) AS place
+    FROM weather WHERE station = (SELECT station FROM chosen)
+),
+energy AS (
+    SELECT meter_id, CAST(usage_date AS TIMESTAMP) + to_hours(CAST(substr(start_time, 1, 2) AS INTEGER)) AS hour, sum(kwh) AS kwh
+    FROM typed
+    WHERE kwh IS NOT NULL AND usage_date IS NOT NULL AND regexp_matches(start_time, '^([01][0-9]|2[0-3]):[0-5][0-9]$')
+    GROUP BY 1, 2
+)
+SELECT meter_id, hour, station, kwh, drybulb FROM energy JOIN hours USING (hour) WHERE place = 1
+"""

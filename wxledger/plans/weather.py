@@ -9,6 +9,7 @@ hours to the fact table under its unique key (station, station_name, date).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from wxledger.operators.reports import filter_report_types, hourly_reports
 from wxledger.plans.catalog import lookup_station_names, name_table, select_stations
 from wxledger.schemas import HOURLY_COLUMNS, HOURLY_KEY, MEASURE_TYPES, MEASURES
 from wxledger.sinks.tables import KeyConflictError, append_unique, write_run_report
+from wxledger.sources.archive import fetch_ranges
 
 DEFAULT_START = "2000-01-01"
 ARCHIVE_DATASET = "local-climatological-data"
@@ -309,6 +311,33 @@ def incremental_load(
     return appended
 
 
+def fetch_and_load(
+    catalog: DataFrame,
+    facts: DataFrame,
+    target: str,
+    as_of: str | dt.date,
+    base: str,
+    opener: Callable[[str, float], tuple[int, bytes]] | None = None,
+    keep_dir: str | None = None,
+    lookback_days: int = 1,
+    default_start: str | dt.date = DEFAULT_START,
+    **options,
+) -> DataFrame:
+    """The daily load with its fetch: plan, request, normalize, append; returns the rows appended.
+
+    Every station's missing days are requested from the archive at ``base``.  A
+    failed request fails the run, naming the station, before anything is
+    appended.  Takes the other options of :func:`incremental_load`.
+    """
+    plan = plan_incremental_ranges(catalog, facts, as_of, default_start, lookback_days)
+    # One request a station, so its id names the request.
+    requests = fetch_requests(plan, catalog, base).withColumn("fetch_id", F.xxhash64("station"))
+    reports = fetch_ranges(requests, keep_dir, opener, on_error="fail").filter(F.col("seq").isNotNull())
+    return incremental_load(
+        reports, catalog, facts, target, as_of, lookback_days, default_start=default_start, **options
+    )
+
+
 def run_report(appended: DataFrame, as_of: str | dt.date, target: str | None = None) -> DataFrame:
     """Coverage of one load run under its run date; published to ``target`` when given."""
     report = coverage_summary(appended).select(
@@ -328,6 +357,7 @@ __all__ = [
     "coverage_summary",
     "dedup_exact_time",
     "dedup_hourly",
+    "fetch_and_load",
     "fetch_requests",
     "full_history_rebuild_rows",
     "incremental_load",

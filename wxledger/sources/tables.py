@@ -18,6 +18,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below a folder; none when it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def rename_path(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder on its file system; atomic on HDFS and local disks."""
     jvm = spark.sparkContext._jvm

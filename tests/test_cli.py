@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from wxledger import jobs
 from wxledger.__main__ import job_names, main
 
@@ -18,3 +20,9 @@ def test_writes_a_job_result(spark, data_root, scratch):
     main(["coverage_summary", folder, "--output", f"{scratch}/out"])
     written = spark.read.parquet(f"{scratch}/out")
     assert sorted(written.collect()) == sorted(jobs.coverage_summary(spark, folder).collect())
+
+
+def test_run_day_and_store_reach_the_daily_load(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    main(["incremental_weather_load", folder, "--run-day", "2024-03-14", "--store", f"{scratch}/s", "--output", f"{scratch}/new"])
+    assert os.path.isdir(f"{scratch}/s/version=2") and spark.read.parquet(f"{scratch}/new").count() > 0

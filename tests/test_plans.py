@@ -33,7 +33,11 @@ def test_settled_hours_reads_three_columns(spark, data_root):
 
 def test_trim_joins_by_broadcast(spark):
     catalog = parse_station_list(station_lines(spark))
-    plan = physical(weather.full_history_rebuild_rows(raw_reports(spark, OBSERVATIONS), catalog))
+    rows = weather.full_history_rebuild_rows(raw_reports(spark, OBSERVATIONS), catalog)
+    # Adaptive execution picks the joins by measured size, so the plan is known after a run.
+    rows.collect()
+    plan = physical(rows).split("== Initial Plan ==")[0]
+    assert "Final Plan" in plan
     assert plan.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in plan
 

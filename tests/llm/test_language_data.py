@@ -114,6 +114,16 @@ def test_personal_data_is_found_and_redacted(spark):
     assert redacted[1:] == [None, "", "clean"] and "4111" not in redacted[0] and "[IP]" in redacted[0]
 
 
+def test_phone_numbers_without_country_code_are_redacted(spark):
+    rng = random.Random(5)
+    number = lambda: f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+    known = [f"call +1 {number()} now" if i % 2 else f"call 10.{i}.{rng.randint(10, 99)}.{rng.randint(100, 255)} now" for i in range(10, 90)]
+    docs = table(spark, [*known, f"call {number()} now", f"call +1 {number()} 190.137.223.204 now"])
+    redacted = [r.text for r in personal_data.redact(docs, personal_data.fit_spans(docs)).orderBy("doc_id").collect()]
+    assert redacted[-2:] == ["call [PHONE] now", "call [PHONE] [IP] now"]
+    assert set(redacted[:-2]) == {"call [PHONE] now", "call [IP] now"}
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-50, 50, (300, 10))

@@ -148,6 +148,12 @@ def test_ngram_scores(spark, texts):
     assert ngram_model.score_texts(table(spark, []), F.lit(False)).count() == 0
 
 
+def test_ngram_scores_do_not_depend_on_chunks(spark, texts):
+    docs = table(spark, texts[:80])
+    scores = [ngram_model.score_texts(docs.repartition(n), F.lit(False)).toPandas().sort_values("doc_id")["score"].to_numpy() for n in (1, 60)]
+    assert np.allclose(*scores, rtol=1e-9)
+
+
 def test_classifiers_on_held_out_texts(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     folder = f"{data_root}/sf0.01"

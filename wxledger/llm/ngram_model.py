@@ -28,7 +28,6 @@ from wxledger.sources.tables import read_table
 
 CHUNK_BYTES = 6 << 20
 RANGE_TOKENS = 3_000_000
-TUNING_CHUNKS = 24
 LEVELS = 12
 _END = np.uint64(0x5BF03635F0A5B1E9)
 _PAIR_BITS = np.uint64(16)
@@ -154,9 +153,9 @@ def _level(context: np.ndarray) -> np.ndarray:
 def learn_mixture(chunks: DataFrame, totals: DataFrame, tokens: int, distinct: int) -> np.ndarray:
     """Weights of the pair, word and even estimates for each level of context frequency.
 
-    Learned from the trained texts of at most ``TUNING_CHUNKS`` chunks.  Each
-    token is deleted from the counts that predict it.  Estimates are gathered in
-    cells of about 10 % width, so their number does not grow with the texts.
+    Learned from all trained texts.  Each token is deleted from the counts that
+    predict it.  Estimates are gathered in cells of about 10 % width, so their
+    number does not grow with the texts.
     """
 
     def cells(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -197,12 +196,11 @@ def score_texts(documents: DataFrame, held_out: Column, doc_id: str = "doc_id",
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), (~F.coalesce(held_out, F.lit(False))).alias("trained"))
     chunks = staged(chunk_texts(rows), "ngram-chunks")
-    every, tokens, n = chunks.agg(F.sum(F.aggregate("tokens", F.lit(0).cast("long"), lambda a, x: a + x)), F.sum("trained_tokens"), F.count("*")).first()
+    every, tokens = chunks.agg(F.sum(F.aggregate("tokens", F.lit(0).cast("long"), lambda a, x: a + x)), F.sum("trained_tokens")).first()
     tokens = tokens or 0
     totals = staged(count_ngrams(chunks, max(1, ceil((every or 0) / RANGE_TOKENS))), "ngram-totals")
     distinct = totals.agg(F.sum("distinct")).first()[0] or 0
-    chosen = F.pmod(F.xxhash64("chunk"), F.lit(1 << 30)) < int(min(1.0, TUNING_CHUNKS / max(1, n)) * (1 << 30))
-    weights = learn_mixture(chunks.where(chosen), totals.where(chosen), tokens, distinct)
+    weights = learn_mixture(chunks, totals, tokens, distinct)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]

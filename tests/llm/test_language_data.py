@@ -154,6 +154,12 @@ def test_ngram_scores_do_not_depend_on_chunks(spark, texts):
     assert np.allclose(*scores, rtol=1e-9)
 
 
+def test_rare_languages_are_learned(spark):
+    docs = table(spark, [f"some common words {i}" for i in range(2000)] + [f"żółć gęślą jaźń {i}" for i in range(3)])
+    model = language.fit_languages(docs.withColumn("lang", F.when(F.col("doc_id") < 2000, "en").otherwise("pl")), fit_rows=50)
+    assert model.predict(pa.array(["common words", "gęślą jaźń"]))[0] == ["en", "pl"]
+
+
 def test_classifiers_on_held_out_texts(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     folder = f"{data_root}/sf0.01"

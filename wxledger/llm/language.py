@@ -2,7 +2,7 @@
 
 A text is the TF-IDF vector of its hashed letter trigrams, of length one.  Each
 language has several centroids, found by spherical k-means over a bounded sample
-of labelled texts; document frequencies are counted over all of them.  A text
+of its own labelled texts; document frequencies are counted over all of them.  A text
 takes the language of the most similar centroid by cosine, and is marked as
 rejected when even that one is further away than nearly all labelled texts of
 the language are.
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxledger.llm.staging import staged
 from wxledger.llm.text import mix, slices, text_bytes
 from wxledger.sources.tables import read_table
 
@@ -104,18 +105,20 @@ def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", fit_rows: int = FIT_ROWS) -> LanguageModel:
-    """Fit centroids on at most ``fit_rows`` labelled texts, chosen by a hash of their id.
+    """Fit centroids on about ``fit_rows`` labelled texts of each language, or all it has, chosen by a hash.
 
-    Rows without a text or a language are left out; document frequencies cover
-    all the others.  Fails when there are none.
+    However rare a language is, it gets centroids.  Repeated rows count once.  Rows without a text or a language are left out; document frequencies cover all the
+    others.  Fails when there are none.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(doc_id).alias("id")).dropna(subset=["text", "lang"])
     seen, total = document_frequencies(rows.select("text"))
     if not total:
         raise ValueError("no labelled texts to learn languages from")
     idf = np.log((1 + total) / (1 + seen)).astype(np.float32) + 1
-    share = min(1.0, fit_rows / total)
-    chosen = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) < int(share * (1 << 30))
+    rows = rows.select("text", "lang", F.xxhash64("id", "text").alias("key"))
+    # One row per language; Spark broadcasts it only when its measured size allows.
+    sizes = staged(rows.select("lang", "key").distinct().groupBy("lang").agg(F.count("*").alias("texts")), "language-sizes")
+    chosen = F.pmod("key", F.lit(1 << 30)) < F.lit(float(fit_rows)) / F.col("texts") * (1 << 30)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,19 +127,21 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", d
                 own = starts[low : high + 1]
                 found = _vectors(_trigrams(data[own[0] : own[-1]], own - own[0]), idf).astype(np.float16)
                 packed = pa.array([x.tobytes() for x in found], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("lang").slice(low, high - low), packed], ["lang", "vector"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(low, high - low) for c in ("lang", "key")), packed], ["lang", "key", "vector"])
 
-    sample = rows.where(chosen).select("text", "lang").mapInArrow(vectors, "lang string, vector binary").collect()
-    by_language: dict[str, list[bytes]] = {}
-    for name, vector in sorted(map(tuple, sample)):
-        by_language.setdefault(name, []).append(vector)
+    def centres(table: pa.Table) -> pa.Table:
+        own = np.frombuffer(b"".join(sorted(table["vector"].to_pylist())), np.float16).reshape(-1, BUCKETS).astype(np.float32)
+        found = _cluster(own, CENTROIDS)
+        least = float(np.quantile((own @ found.T).max(axis=1), REJECTED_SHARE))
+        return pa.table([table["lang"][:1], pa.array([found.astype(np.float32).tobytes()], pa.binary()), pa.array([least])], ["lang", "centroids", "accepted"])
+
+    sample = rows.join(sizes, "lang").where(chosen).select("text", "lang", "key").mapInArrow(vectors, "lang string, key bigint, vector binary")
+    fitted = sample.distinct().groupBy("lang").applyInArrow(centres, "lang string, centroids binary, accepted double")
     centroids, languages, accepted = [], [], {}
-    for name, packed in by_language.items():
-        own = np.frombuffer(b"".join(packed), np.float16).reshape(-1, BUCKETS).astype(np.float32)
-        centres = _cluster(own, CENTROIDS)
-        centroids.append(centres)
-        languages += [name] * len(centres)
-        accepted[name] = float(np.quantile((own @ centres.T).max(axis=1), REJECTED_SHARE))
+    for name, packed, least in sorted(map(tuple, fitted.collect())):  # one row per language
+        centroids.append(np.frombuffer(packed, np.float32).reshape(-1, BUCKETS))
+        languages += [name] * len(centroids[-1])
+        accepted[name] = least
     return LanguageModel(idf, np.vstack(centroids), languages, accepted)
 
 

@@ -124,6 +124,14 @@ def test_phone_numbers_without_country_code_are_redacted(spark):
     assert set(redacted[:-2]) == {"call [PHONE] now", "call [IP] now"}
 
 
+def test_rare_personal_data_is_learned(spark):
+    rng = random.Random(6)
+    numbers = [f"paid with {rng.randint(10**15, 10**16 - 1)} today" for _ in range(300)]
+    docs = table(spark, [*(f"nothing to find in {i}" for i in range(20_000)), *numbers])
+    model = personal_data.fit_spans(docs, "text", 20)
+    assert personal_data.KINDS.index("card") in model.thresholds
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-50, 50, (300, 10))

@@ -162,6 +162,11 @@ def test_ngram_scores_do_not_depend_on_chunks(spark, texts):
     assert np.allclose(*scores, rtol=1e-9)
 
 
+def test_frequent_contexts_have_levels_of_their_own():
+    levels = ngram_model._level(np.array([0, 1, 2, 1024, 2048, 1 << 20, 1 << 40]))
+    assert levels.tolist() == [0, 1, 2, 11, 12, 21, 41] and levels.max() < ngram_model.LEVELS
+
+
 def test_rare_languages_are_learned(spark):
     docs = table(spark, [f"some common words {i}" for i in range(2000)] + [f"żółć gęślą jaźń {i}" for i in range(3)])
     model = language.fit_languages(docs.withColumn("lang", F.when(F.col("doc_id") < 2000, "en").otherwise("pl")), fit_rows=50)

@@ -28,7 +28,7 @@ from wxledger.sources.tables import read_table
 
 CHUNK_BYTES = 6 << 20
 RANGE_TOKENS = 3_000_000
-LEVELS = 12
+LEVELS = 64  # one for each power of two that a count can reach
 _END = np.uint64(0x5BF03635F0A5B1E9)
 _PAIR_BITS = np.uint64(16)
 _CHUNKS = "chunk bigint, ids array<bigint>, trained array<boolean>, tokens array<int>, words binary, order binary, trained_tokens bigint"
@@ -155,7 +155,8 @@ def learn_mixture(chunks: DataFrame, totals: DataFrame, tokens: int, distinct: i
 
     Learned from all trained texts.  Each token is deleted from the counts that
     predict it.  Estimates are gathered in cells of about 10 % width, so their
-    number does not grow with the texts.
+    number does not grow with the texts.  A level without examples takes the
+    weights of the one below.
     """
 
     def cells(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -176,6 +177,7 @@ def learn_mixture(chunks: DataFrame, totals: DataFrame, tokens: int, distinct: i
     for level in range(LEVELS):
         own = table[table[:, 0] == level]
         if not len(own):
+            weights[level] = weights[max(level - 1, 0)]
             continue
         chances = np.column_stack([np.exp2(own[:, 1:3] / 6), np.full(len(own), 1 / (distinct + 1))])
         for _ in range(100):

@@ -22,10 +22,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.group_near_duplicates(docs, size=5, percent=80)
-    others = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    Rows count as the same document only if both id and text are equal; of such
+    rows one stays.  Ids may be null, and different texts may share one.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    repeated = staged(keyed.groupBy("_key").count().where("count > 1").select("_key"), "corpus-repeated")
+    # Only repeated rows are shuffled with their texts.
+    once = keyed.join(repeated, "_key", "left_anti").unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    groups = near_duplicates.group_near_duplicates(once, size=5, percent=80, doc_id="_key").where("n_shingles > 0")
+    members = staged(groups.select(F.col("doc_id").alias("_key"), "component_id").join(once.select("_key", "doc_id"), "_key"), "corpus-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._key")
+    others = members.join(kept, "_key", "left_anti").select("_key")
+    return once.join(others, "_key", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wxledger.llm import fingerprints, language, mixing, near_duplicates, ngram_model, packing, personal_data, quality, search, sharding
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size int, _copy int"
@@ -52,6 +53,14 @@ def test_near_duplicate_groups_match_brute_force(spark, texts):
     assert near_duplicates.group_near_duplicates(table(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    first, second, third = (" ".join(WORDS[i : i + 40]) for i in (0, 100, 200))
+    rows = [(1, first), (2, first), (2, second), (3, third), (3, third), (None, third), (None, "no id"), (None, "no id"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=repr) == sorted([(1, first), (2, second), (3, third), (None, "no id"), (4, None)], key=repr)
+
+
 def test_fingerprints_estimate_similarity(texts):
     packed = fingerprints.pack_fingerprints(pa.array(texts))
     assert packed[0] == packed[80] and packed[82] == packed[83] == packed[84]

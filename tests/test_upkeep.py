@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wxledger import jobs
 from wxledger.plans import upkeep, weather
+from wxledger.sinks.store import LiveStore
 from wxledger.sources.station_list import parse_station_list
 
 
@@ -19,10 +20,13 @@ def test_store_grows_by_day_and_keeps_its_rows(spark, data_root, scratch):
     before = spark.read.parquet(f"{folder}/hrly_wx.parquet")
     first = rows(jobs.incremental_weather_load(spark, folder, "2024-03-14", store))
     second = rows(jobs.incremental_weather_load(spark, folder, "2024-03-15", store))
-    assert first and rows(upkeep.read_store(spark, store)) == sorted(rows(before) + first + second)
-    assert upkeep.live_version(spark, store) == 3
+    live = LiveStore(spark, store)
+    assert first and rows(live.read()) == sorted(rows(before) + first + second)
+    assert live.version == 3
+    assert sorted(live.marks().collect()) == sorted(weather.load_marks(live.read()).collect())
     assert rows(jobs.incremental_weather_load(spark, folder, "2024-03-15", store)) == []
-    assert rows(upkeep.read_store(spark, store)) == sorted(rows(before) + first + second)
+    assert rows(live.read()) == sorted(rows(before) + first + second)
+    assert sorted(live.marks().collect()) == sorted(weather.load_marks(live.read()).collect())
 
 
 def test_fetch_and_load_fails_without_appending(spark, data_root, scratch):

@@ -2,6 +2,7 @@
 
     python -m wxledger <job> <folder> [--output PATH] [--show N]
     python -m wxledger incremental_weather_load <folder> --run-day 2024-03-15 --store PATH
+    python -m wxledger daily_fetch <folder> --store PATH --station 72243012960
 
 The result is written as Parquet to ``--output`` when given, else its first
 rows are shown.  ``python -m wxledger --list`` prints the job names.
@@ -31,8 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
-    parser.add_argument("--run-day", help="day that incremental_weather_load runs for")
-    parser.add_argument("--store", help="live store that incremental_weather_load extends")
+    parser.add_argument("--run-day", help="day that a daily job runs for")
+    parser.add_argument("--store", help="live store that a daily job extends")
+    parser.add_argument("--station", action="append", help="id that daily_fetch asks for; may be repeated")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -40,9 +42,9 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in job_names() or not args.folder:
         parser.error("give a job name from --list and a table folder")
-    options = {name: value for name, value in (("run_day", args.run_day), ("store", args.store)) if value}
-    if options and args.job != "incremental_weather_load":
-        parser.error("--run-day and --store belong to incremental_weather_load")
+    options = {name: value for name, value in (("run_day", args.run_day), ("store", args.store), ("ids", args.station)) if value}
+    if unknown := set(options) - set(inspect.signature(getattr(jobs, args.job)).parameters):
+        parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"wxledger-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.folder, **options)
     if args.output:

@@ -21,6 +21,7 @@ from wxledger.operators.dedup import trim_last_day as _trim_last_day
 from wxledger.operators.reports import hourly_reports
 from wxledger.plans import audits, catalog, meters, upkeep, weather
 from wxledger.schemas import HOURLY_COLUMNS, HOURLY_KEY
+from wxledger.sinks.store import LiveStore
 from wxledger.sinks.tables import append_unique, compact_table, write_unique_table
 from wxledger.sources.station_list import parse_station_list as _parse_station_list
 from wxledger.sources.tables import read_table
@@ -255,9 +256,7 @@ def incremental_weather_load(
     starts with the rows of the stored table.
     """
     if store is not None:
-        if not upkeep.live_version(spark, store):
-            upkeep.publish_version(_t(spark, folder, "hrly_wx"), store)
-        return upkeep.load_day(_t(spark, folder, "obs_raw"), _catalog(spark, folder), store, run_day)
+        return upkeep.load_day(_t(spark, folder, "obs_raw"), _catalog(spark, folder), _store(spark, folder, store), run_day)
     facts = _t(spark, folder, "hrly_wx")
     root = run_path(spark, "daily_load")
     return weather.incremental_load(
@@ -270,14 +269,45 @@ def incremental_weather_load(
     )
 
 
+def _store(spark: SparkSession, folder: str, location: str) -> LiveStore:
+    """The live store there, which starts with the rows of the stored table."""
+    store = LiveStore(spark, location)
+    if not store.version:
+        store.replace_months(_t(spark, folder, "hrly_wx"))
+    return store
+
+
+def daily_fetch(
+    spark: SparkSession,
+    folder: str,
+    run_day: str | None = None,
+    store: str | None = None,
+    ids: list[str] | tuple = (),
+    pattern: str | None = catalog.DEFAULT_PATTERN,
+) -> DataFrame:
+    """The daily job with its fetch: ask the archive for the chosen stations' missing days and extend the live store.
+
+    Stations are those with a listed id, else those whose name matches ``pattern``;
+    the run day is today by default.
+    """
+    day = run_day or dt.date.today().isoformat()
+    live = _store(spark, folder, store or run_path(spark, "live_store"))
+    return upkeep.fetch_day(_catalog(spark, folder), live, day, ARCHIVE_BASE, ids=ids, pattern=None if ids else pattern)
+
+
+def stored_hour_revision(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored hours as they stand after reports that the archive corrected or delivered later."""
+    store = _store(spark, folder, run_path(spark, "live_store"))
+    return upkeep.revise_store(_t(spark, folder, "obs_raw"), _catalog(spark, folder), store)
+
+
 def daily_store_run(spark: SparkSession, folder: str) -> DataFrame:
     """A live store after the daily loads of two days, each seeing the reports of its morning."""
-    store = run_path(spark, "live_store")
-    upkeep.publish_version(_t(spark, folder, "hrly_wx"), store)
+    store = _store(spark, folder, run_path(spark, "live_store"))
     for day in REPLAY_DAYS[-2:]:
         seen = _t(spark, folder, "obs_raw").filter(F.col("DATE") < f"{day}{REPLAY_CUTOFF}")
         upkeep.load_day(seen, _catalog(spark, folder), store, day)
-    return upkeep.read_store(spark, store).select(*HOURLY_COLUMNS)
+    return store.read().select(*HOURLY_COLUMNS)
 
 
 def station_rename_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -200,7 +200,9 @@ def fill_and_cast_pairs(raw: DataFrame) -> DataFrame:
     """Every distinct raw measure text (null included) with its typed value as DOUBLE."""
     pairs = _measure_pairs(raw, keep_null=True)
     whole = F.col("measure").isin([m for m, t in MEASURE_TYPES.items() if t == "bigint"])
-    value = F.when(whole, measure_value("raw", whole=True).cast("double")).otherwise(measure_value("raw", whole=False))
+    number = measure_value("raw", whole=False)
+    # Truncated as a double, since a number may be longer than BIGINT holds.
+    value = F.when(whole, number - number % 1).otherwise(number)
     return pairs.withColumn("value", value)
 
 

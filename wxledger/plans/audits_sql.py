@@ -45,7 +45,7 @@ CLEAN_NUMERIC_SQL = "\nUNION ALL\n".join(
 )
 
 FILL_AND_CAST_MEASURES_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS measure, raw, CAST({value('raw', MEASURE_TYPES[m] == 'bigint')} AS DOUBLE) AS value "
+    f"SELECT '{m}' AS measure, raw, {f"trunc({value('raw', False)})" if MEASURE_TYPES[m] == 'bigint' else value('raw', False)} AS value "
     f"FROM (SELECT DISTINCT {m} AS raw FROM obs_raw)"
     for m in MEASURES
 )

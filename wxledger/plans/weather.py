@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,16 @@ from wxledger.operators.dedup import keep_best, numeric_source_order, text_sourc
 from wxledger.operators.reports import filter_report_types, hourly_reports
 from wxledger.plans.catalog import lookup_station_names, name_table, select_stations
 from wxledger.schemas import HOURLY_COLUMNS, HOURLY_KEY, MEASURE_TYPES, MEASURES
-from wxledger.sinks.tables import KeyConflictError, append_unique, write_run_report
-from wxledger.sources.archive import fetch_ranges
+from wxledger.sinks.tables import KeyConflictError, append_unique, stage, write_run_report
+from wxledger.sources.archive import fetch_ranges, parse_answers
+from wxledger.sources.ledger import answers, fetch_missing
 
 DEFAULT_START = "2000-01-01"
 ARCHIVE_DATASET = "local-climatological-data"
+# Stations whose first missing day is this close to the run day are read together.
+RECENT_DAYS = 31
+# Up to so many others are named in the scan's filter.
+LISTED_STATIONS = 1000
 
 
 def _date(value: str | dt.date) -> Column:
@@ -126,14 +132,16 @@ def plan_incremental_ranges(
     as_of: str | dt.date,
     default_start: str | dt.date = DEFAULT_START,
     lookback_days: int = 1,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """One fetch range per station id: from the day after its mark, less a lookback, to ``as_of``.
 
     Stations without stored hours start at ``default_start``.  A station listed
     twice gets one range; ranges that would start after ``as_of`` are dropped.
+    With ``marks``, as a live store keeps them, ``facts`` isn't read.
     """
     ids = stations.select("station").distinct()
-    marks = load_marks(facts)
+    marks = load_marks(facts) if marks is None else marks
     start = F.coalesce(F.date_add(F.to_date("mark"), 1 - lookback_days), _date(default_start))
     plan = ids.join(marks, "station", "left").select(
         "station", start.alias("start_date"), _date(as_of).alias("end_date")
@@ -211,11 +219,13 @@ def load_plan(
     stations: DataFrame,
     facts: DataFrame,
     default_start: str | dt.date = DEFAULT_START,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Per station id, the first hour a load keeps: midnight after its mark's day.
 
+    With ``marks``, as a live store keeps them, ``facts`` isn't read.
     """
-    marks = load_marks(facts)
+    marks = load_marks(facts) if marks is None else marks
     start = F.coalesce(F.date_add(F.to_date("mark"), 1), _date(default_start)).cast("timestamp_ntz")
     plan = stations.select("station").distinct().join(marks, "station", "left")
     return plan.select(F.col("station").alias("STATION"), start.alias("_start"))
@@ -246,6 +256,28 @@ def planned_rows(
     return lookup_station_names(typed_reports(kept), None, names=names).select(*HOURLY_COLUMNS)
 
 
+def reports_in_reach(raw: DataFrame, plan: DataFrame, as_of: str | dt.date, lookback_days: int = 1) -> DataFrame:
+    """The raw reports that ``plan`` may need, read with bounds of their own for two groups of stations.
+
+    Stations whose start lies within ``RECENT_DAYS`` of ``as_of`` share a close lower
+    bound.  The others, new or far behind, are read from further back, by id where
+    they are few.  ``plan`` is read several times, so it should be a written table.
+    """
+    # Valid report times sort as text in time order, so text bounds on DATE reach the scan.
+    end = str(dt.date.fromisoformat(str(as_of)) + dt.timedelta(days=1))
+    recent = F.col("_start") >= F.date_sub(_date(as_of), RECENT_DAYS).cast("timestamp_ntz")
+    first = F.date_format(F.date_sub(F.min("_start").cast("date"), lookback_days), "yyyy-MM-dd")
+    groups = plan.groupBy(recent.alias("recent")).agg(first.alias("first"), F.count("*").alias("stations")).collect()  # at most two rows
+    parts = []
+    for is_recent, lower, stations in groups:
+        own = plan.where(recent == F.lit(is_recent)).select("STATION")
+        reports = raw.filter((F.col("DATE") >= lower) & (F.col("DATE") < end))
+        if not is_recent and stations <= LISTED_STATIONS:
+            reports = reports.filter(F.col("STATION").isin([row[0] for row in own.collect()]))
+        parts.append(reports.join(own, "STATION", "left_semi"))
+    return reduce(DataFrame.unionByName, parts) if parts else raw.limit(0)
+
+
 def incremental_rows(
     raw: DataFrame,
     catalog: DataFrame,
@@ -255,20 +287,20 @@ def incremental_rows(
     default_start: str | dt.date = DEFAULT_START,
     pattern: str | None = None,
     ids: list[str] | tuple = (),
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """The hourly rows a daily load would append, before the unique-key check.
 
     With ``pattern`` or ``ids`` only the matching catalog stations are loaded,
-    else every catalog id.  See :func:`load_plan` and :func:`planned_rows`.
+    else every catalog id.  See :func:`load_plan`, :func:`reports_in_reach` and
+    :func:`planned_rows`.
     """
-    stations = select_stations(catalog, pattern, ids) if (pattern or ids) else catalog
-    plan = load_plan(stations, facts, default_start)
-    # Valid report times sort as text in time order, so these bounds reach the scan.
-    # A station without a mark moves the lower one back to ``default_start``.
-    first = plan.agg(F.date_format(F.date_sub(F.min("_start").cast("date"), lookback_days), "yyyy-MM-dd")).first()[0]
-    end = str(dt.date.fromisoformat(str(as_of)) + dt.timedelta(days=1))
-    raw = raw.filter((F.col("DATE") >= (first or end)) & (F.col("DATE") < end))
-    return planned_rows(raw, plan, name_table(catalog), as_of, lookback_days)
+    plan = stage(load_plan(_chosen(catalog, pattern, ids), facts, default_start, marks), "load-plan")
+    return planned_rows(reports_in_reach(raw, plan, as_of, lookback_days), plan, name_table(catalog), as_of, lookback_days)
+
+
+def _chosen(catalog: DataFrame, pattern: str | None, ids: list[str] | tuple) -> DataFrame:
+    return select_stations(catalog, pattern, ids) if (pattern or ids) else catalog
 
 
 def coverage_summary(rows: DataFrame) -> DataFrame:
@@ -321,23 +353,44 @@ def fetch_and_load(
     keep_dir: str | None = None,
     lookback_days: int = 1,
     default_start: str | dt.date = DEFAULT_START,
+    pattern: str | None = None,
+    ids: list[str] | tuple = (),
+    ledger: str | None = None,
     **options,
 ) -> DataFrame:
     """The daily load with its fetch: plan, request, normalize, append; returns the rows appended.
 
-    Every station's missing days are requested from the archive at ``base``.  A
-    failed request fails the run, naming the station, before anything is
-    appended.  Takes the other options of :func:`incremental_load`.
+    The missing days of every chosen station (all, without ``pattern`` or ``ids``)
+    are requested from the archive at ``base``.  A failed request fails the run,
+    naming the station, before anything is appended.  With a ``ledger`` folder the
+    answers that did arrive are kept, and a rerun asks only for the others.  Takes
+    the other options of :func:`incremental_load`.
     """
-    plan = plan_incremental_ranges(catalog, facts, as_of, default_start, lookback_days)
-    # One request a station, so its id names the request.
-    requests = fetch_requests(plan, catalog, base).withColumn("fetch_id", F.xxhash64("station"))
-    reports = fetch_ranges(requests, keep_dir, opener, on_error="fail").filter(F.col("seq").isNotNull())
+    plan = plan_incremental_ranges(_chosen(catalog, pattern, ids), facts, as_of, default_start, lookback_days)
+    requests = numbered_requests(plan, catalog, base)
+    if ledger is None:
+        reports = fetch_ranges(requests, keep_dir, opener, on_error="fail")
+    else:
+        reports = parse_answers(complete_answers(requests, ledger, opener))
     return incremental_load(
-        reports, catalog, facts, target, as_of, lookback_days, default_start=default_start, **options
+        reports.filter(F.col("seq").isNotNull()), catalog, facts, target, as_of, lookback_days,
+        default_start=default_start, pattern=pattern, ids=ids, **options,
     )
 
 
+def numbered_requests(plan: DataFrame, catalog: DataFrame, base: str) -> DataFrame:
+    """The plan's archive requests with a fetch_id; one request a station, so its id names the request."""
+    return fetch_requests(plan, catalog, base).withColumn("fetch_id", F.xxhash64("station"))
+
+
+def complete_answers(requests: DataFrame, ledger: str, opener: Callable[[str, float], tuple[int, bytes]] | None = None) -> DataFrame:
+    """The answers to all requests, asking only for those the ledger lacks; fails naming stations that still have none."""
+    failed = [row[0] for row in fetch_missing(requests, ledger, opener).select("station").orderBy("station").limit(10).collect()]
+    if failed:
+        raise RuntimeError(f"archive requests failed for stations {', '.join(failed)}; a rerun asks only for what is missing")
+    return answers(requests.sparkSession, ledger).join(requests.select("url"), "url", "left_semi")
+
+
 def run_report(appended: DataFrame, as_of: str | dt.date, target: str | None = None) -> DataFrame:
     """Coverage of one load run under its run date; published to ``target`` when given."""
     report = coverage_summary(appended).select(

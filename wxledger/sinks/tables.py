@@ -61,6 +61,16 @@ def append_unique(
     the batch fails the job naming a station and nothing is written; in
     ``skip`` mode such rows are left out.  Columns are written by name.
     """
+    rows = new_rows(batch, stored, key, mode, date)
+    writer = rows.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return rows
+
+
+def new_rows(batch: DataFrame, stored: DataFrame, key: list[str], mode: str = "error", date: str | None = "date") -> DataFrame:
+    """The staged rows of ``batch`` that :func:`append_unique` would write."""
     if mode not in ("error", "skip"):
         raise ValueError("mode must be 'error' or 'skip'")
     batch = stage(batch, "batch")
@@ -71,14 +81,8 @@ def append_unique(
         found = clash.unionByName(repeated).limit(1).collect()
         if found:
             raise KeyConflictError(f"unique key conflict for {key[0]} {found[0][0]}")
-        rows = batch
-    else:
-        rows = stage(batch.join(existing, key, "left_anti").dropDuplicates(key), "new_rows")
-    writer = rows.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return rows
+        return batch
+    return stage(batch.join(existing, key, "left_anti").dropDuplicates(key), "new_rows")
 
 
 def write_unique_table(rows: DataFrame, target: str, key: list[str], partition_by: list[str] | None = None) -> DataFrame:

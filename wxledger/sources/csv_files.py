@@ -12,10 +12,15 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def decoded_path(path: str) -> Column:
+    """A file's path as it is named on disk; Spark's file metadata escapes blanks and other characters."""
+    return F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+
+
 def _records(
     spark: SparkSession, paths: str | list[str], columns: list[str], glob: str, width: int, exact: bool
 ) -> DataFrame:
@@ -46,7 +51,7 @@ def _records(
         spark.read.schema(", ".join(f"f{i} STRING" for i in range(width)))
         .options(recursiveFileLookup=True, pathGlobFilter=glob, multiLine=True, escape='"')
         .csv(paths)
-        .select(F.col("_metadata.file_path").alias("path"), *[f"f{i}" for i in range(width)])
+        .select(decoded_path("_metadata.file_path").alias("path"), *[f"f{i}" for i in range(width)])
     )
     texts = ", ".join(f"`{c}` STRING" for c in columns)
     found = files.mapInArrow(by_name, f"path STRING, seq BIGINT, {texts}")

@@ -27,6 +27,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds; callers pass only what they wrote themselves."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def rename_path(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder on its file system; atomic on HDFS and local disks."""
     jvm = spark.sparkContext._jvm

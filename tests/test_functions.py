@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from wxledger.functions import (
     clean_numeric,
@@ -18,6 +19,8 @@ from wxledger.functions import (
     us_date,
     whole_number,
 )
+from wxledger.plans import audits
+from wxledger.schemas import MEASURES
 
 CLEAN_CASES = [
     ("51s", "51"),
@@ -152,3 +155,10 @@ def test_us_date_and_whole_number(spark):
     df = spark.createDataFrame([("02/29/2024", "7"), ("02/30/2024", "O"), ("2/3/2024", "10"), (None, None)], "d string, s string")
     got = df.select(us_date("d"), whole_number("s")).collect()
     assert [tuple(r) for r in got] == [(dt.date(2024, 2, 29), 7), (None, None), (None, 10), (None, None)]
+
+
+def test_whole_numbers_longer_than_bigint_keep_their_value(spark):
+    raw = spark.createDataFrame([("12345678901234567890", "7.9"), ("-5.9", "7.9")], "HourlyWindSpeed string, HourlyVisibility string")
+    raw = raw.select("*", *[F.lit(None).cast("string").alias(m) for m in MEASURES if m not in raw.columns])
+    found = {r.raw: r.value for r in audits.fill_and_cast_pairs(raw).where("measure = 'HourlyWindSpeed'").collect()}
+    assert found == {"12345678901234567890": 12345678901234567890.0, "-5.9": -5.0}

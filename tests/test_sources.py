@@ -127,3 +127,11 @@ def test_list_landed_files_and_land_folder(spark, scratch):
     assert listed["20230601.csv"].meter_id == m and listed["20230601.csv"].n_bytes > 0
     got = land_folder(spark, base, f"{scratch}/out").orderBy("month").collect()
     assert [(str(r.month), r.kwh, r.flow) for r in got] == [("2023-06-01", 0.2, None), ("2023-07-01", None, "Consumption")]
+
+
+def test_paths_with_blanks_stay_as_named(spark, scratch):
+    folder = os.path.join(scratch, "my data+100%", "m")
+    os.makedirs(folder)
+    write(os.path.join(folder, "a b.csv"), ["x,y", "1,2"])
+    row = read_csv_by_header(spark, os.path.join(scratch, "*", "m"), ["x", "y"]).first()
+    assert row.path.endswith("/my data+100%/m/a b.csv") and (row.x, row.y) == ("1", "2")

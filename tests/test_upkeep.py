@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wxledger import jobs
 from wxledger.plans import upkeep, weather
 from wxledger.sinks.store import LiveStore
+from wxledger.sources.ledger import request_log
 from wxledger.sources.station_list import parse_station_list
 
 
@@ -42,3 +43,38 @@ def test_fetch_and_load_fails_without_appending(spark, data_root, scratch):
 def test_merged_stations_have_each_hour_once(spark, data_root):
     merged = jobs.station_rename_merge(spark, f"{data_root}/sf0.01")
     assert merged.groupBy("station", "date").count().filter(F.col("count") > 1).isEmpty()
+
+
+def test_stored_months_are_shared_and_replaced_copies_removed(spark, data_root, scratch):
+    facts = spark.read.parquet(f"{data_root}/sf0.001/hrly_wx.parquet")
+    live = LiveStore(spark, f"{scratch}/store")
+    live.replace_months(facts)
+    months = live._parts(1)
+    last = facts.orderBy(F.desc("date")).limit(1).withColumn("station_name", F.lit("made up"))
+    live.add(last)
+    assert live.version == 2 and len(months & live._parts(2)) == len(months) - 1
+    assert len(live.superseded()) == 2  # one month and the list of the first version
+    LiveStore(spark, live.location).remove_superseded()
+    assert len(live.superseded()) == 2  # another run's copies are left alone
+    live.remove_superseded()
+    assert live.superseded() == [] and live.read().count() == facts.count() + 1
+
+
+def test_only_chosen_stations_are_asked_and_a_rerun_asks_for_the_rest(spark, data_root, scratch):
+    folder, ledger = f"{data_root}/sf0.001", f"{scratch}/requests"
+    catalog = parse_station_list(spark.read.parquet(f"{folder}/station_lines.parquet"))
+    facts = spark.read.parquet(f"{folder}/hrly_wx.parquet")
+    ids = [row[0] for row in facts.select("station").distinct().orderBy("station").limit(2).collect()]
+    load = [catalog, facts, f"{scratch}/new", "2024-03-15", "http://archive.invalid"]
+
+    def broken(url, timeout):
+        if ids[0] in url:
+            raise TimeoutError
+        return 200, b""
+
+    with pytest.raises(RuntimeError, match=f"stations {ids[0]};"):
+        weather.fetch_and_load(*load, broken, ids=ids, ledger=ledger)
+    for _ in range(2):  # the second rerun has nothing left to ask for
+        assert weather.fetch_and_load(*load, lambda url, timeout: (200, b""), ids=ids, ledger=ledger).count() == 0
+    log = sorted(map(tuple, request_log(spark, ledger).collect()))
+    assert log == [(1, ids[0], False, 0), (1, ids[1], True, 0), (2, ids[0], True, 0)]

@@ -244,3 +244,17 @@ def test_load_appends_into_compacted_month_partitions(spark, catalog, scratch):
     again = weather.incremental_load(more, catalog, stored, store, "2024-02-10", month_partitions=True)
     assert again.count() == 0
     assert spark.read.parquet(store).count() == 6
+
+
+def test_scan_bounds_of_recent_stations_stay_close(spark, scratch):
+    """A station without stored hours is read by id, and doesn't widen the scan for the others."""
+    raw_reports(spark, OBSERVATIONS).write.parquet(f"{scratch}/raw")
+    rows = [("90000100001", dt.datetime(2023, 12, 31)), ("90000200002", dt.datetime(2000, 1, 1))]
+    plan = spark.createDataFrame(rows, "STATION string, _start timestamp_ntz")
+    found = weather.reports_in_reach(spark.read.parquet(f"{scratch}/raw"), plan, "2024-01-10")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    scans = [line for line in found._jdf.queryExecution().toString().splitlines() if "PushedFilters" in line]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert any("DATE,2023-12-30" in line for line in scans)
+    assert any("DATE,1999-12-31" in line and "STATION,90000200002" in line for line in scans)
+    assert found.count() == len(OBSERVATIONS)

@@ -427,6 +427,12 @@ def meter_weather_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return meters.meter_weather_overlap(intervals, _t(spark, folder, "landed_files"), *stored)
 
 
+def weather_adjusted_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly energy per meter beside what cold and hot days explain of it."""
+    tables = [_t(spark, folder, name) for name in ("meter_reads", "landed_files", "hrly_wx", "hrly_wx_history")]
+    return meters.weather_adjusted_usage(*tables)
+
+
 def meter_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Missing or incomplete months per meter."""
     return meters.meter_gap_report(_t(spark, folder, "landed_files"), _t(spark, folder, "meter_reads"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from wxledger.plans.sql_fragments import CATALOG, HOURLY_OUT, TIMED, best_hourly, named
+from wxledger.schemas import HOURLY_COLUMNS
 
 MERGE_RENAMED_STATIONS_SQL = f"""
 WITH {CATALOG},
@@ -21,3 +22,13 @@ spans AS (SELECT station, min(date) AS first_, max(date) AS last_ FROM hrly_wx G
 SELECT {HOURLY_OUT} FROM found f JOIN spans USING (station)
 WHERE date BETWEEN first_ AND last_ AND NOT EXISTS (SELECT 1 FROM hrly_wx w WHERE w.station = f.station AND w.date = f.date)
 """
+
+_SAID = [c for c in HOURLY_COLUMNS if c not in ("station", "station_name", "date")]
+
+REVISED_HOURS_SQL = f"""
+WITH {CATALOG}, {TIMED}, {best_hourly("hourly")},
+found AS ({named("best")})
+SELECT {", ".join(f"{'f' if c in _SAID else 'w'}.{c}" for c in HOURLY_COLUMNS)}
+FROM hrly_wx w JOIN found f ON f.station = w.station AND f.date = w.date
+WHERE (w.source IS NULL OR f.source >= w.source) AND ({" OR ".join(f"f.{c} IS DISTINCT FROM w.{c}" for c in _SAID)})
+"""

@@ -25,7 +25,9 @@ from wxledger.sources.tables import read_table
 
 LIMIT = 2048
 END_ID = 0
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
+WORDS_AT_ONCE = 5_000
+TEXTS_AT_ONCE = 500
 RANK_BLOCKS = 256
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -43,12 +45,15 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
 
+    @staticmethod
+    def _without_mark(word: str) -> str:
+        """The word without a closing mark that is a token of its own, as it is after a plain letter."""
+        return word[:-1] if len(word) > 1 and word[-1] in ".," and word[-2].isascii() and word[-2].isalpha() else word
+
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        # Case doesn't matter to the tokenizer, and a mark after a plain letter is a token of its own.
-        if len(word) > 1 and word[-1] in ".," and word[-2].isascii() and word[-2].isalpha():
-            out = self[word[:-1]] + self[word[-1]]
+        # Case doesn't matter to the tokenizer.
+        if (plain := self._without_mark(word)) != word:
+            out = self[plain] + self[word[-1]]
         elif word.isascii() and word != word.lower():
             out = self[word.lower()]
         else:
@@ -57,8 +62,38 @@ class WordEncoder(dict):
         self[word] = out
         return out
 
+    @staticmethod
+    def words(text: str) -> list[str]:
+        return text.replace("\n", " ").split(" ")
+
+    def learn(self, texts: list[str]) -> None:
+        """Encode the new words of some texts, many in one call; character offsets tell whose a token is."""
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        plain = (self._without_mark(word) for word in {word for text in texts for word in self.words(text)} if word not in self)
+        new = list({word.lower() if word.isascii() else word for word in plain} - self.keys() - {""})
+        for low in range(0, len(new), WORDS_AT_ONCE):
+            some = new[low : low + WORDS_AT_ONCE]
+            encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            lengths = np.array([len(word) + 1 for word in some])
+            at = np.array([start for start, _ in encoding.offsets], int)
+            cuts = (4 * np.searchsorted(at, np.concatenate([[0], np.cumsum(lengths)]))).tolist()
+            packed = np.array(encoding.ids, "<u4").tobytes()
+            self.update({word: packed[x:y] for word, x, y in zip(some, cuts[:-1], cuts[1:], strict=True)})
+
     def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        return b"".join(map(self.__getitem__, self.words(text)))
+
+
+_ENCODERS: dict[str, WordEncoder] = {}
+
+
+def _encoder(definition: str) -> WordEncoder:
+    """This worker's encoder, kept from task to task."""
+    if definition not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[definition] = WordEncoder(definition)
+    return _ENCODERS[definition]
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, limit: int = LIMIT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -73,8 +108,10 @@ def token_pieces(documents: DataFrame, tokenizer: str, limit: int = LIMIT, doc_i
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
-        for batch in batches:
+        encoder = _encoder(definition)
+        parts = (batch.slice(low, TEXTS_AT_ONCE) for batch in batches for low in range(0, len(batch), TEXTS_AT_ONCE))
+        for batch in parts:
+            encoder.learn([body or "" for body in batch.column(1).to_pylist()])
             rows: list[tuple] = []
             for key, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encoder.ids(body.as_py() or "") + end

@@ -11,14 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxledger.llm import mixing, near_duplicates, packing, personal_data, quality
-from wxledger.llm.staging import staged
+from wxledger.llm.staging import staged, unused
 from wxledger.sources.tables import read_table
 
 
+BATCH_ROWS = 1000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python in small batches; executors hold several of them at once."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(rows, BATCH_ROWS) if rows > 0 else BATCH_ROWS)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    _bound_batches(spark)
     model = quality.fit_quality(docs, read_table(spark, folder, "labels"))
-    return quality.score_quality(docs, model, to="_score").where(F.col("_score") >= quality.THRESHOLD).select(docs.columns)
+    score = unused(docs, "_score")
+    return quality.score_quality(docs, model, to=score).where(F.col(score) >= quality.THRESHOLD).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,20 +39,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Rows count as the same document only if both id and text are equal; of such
     rows one stays.  Ids may be null, and different texts may share one.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    repeated = staged(keyed.groupBy("_key").count().where("count > 1").select("_key"), "corpus-repeated")
+    _bound_batches(spark)
+    key = unused(docs, "_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    repeated = staged(keyed.groupBy(key).count().where("count > 1").select(key), "corpus-repeated")
     # Only repeated rows are shuffled with their texts.
-    once = keyed.join(repeated, "_key", "left_anti").unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
-    groups = near_duplicates.group_near_duplicates(once, size=5, percent=80, doc_id="_key").where("n_shingles > 0")
-    members = staged(groups.select(F.col("doc_id").alias("_key"), "component_id").join(once.select("_key", "doc_id"), "_key"), "corpus-members")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._key")
-    others = members.join(kept, "_key", "left_anti").select("_key")
-    return once.join(others, "_key", "left_anti").select(docs.columns)
+    once = keyed.join(repeated, key, "left_anti").unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    groups = near_duplicates.group_near_duplicates(once, size=5, percent=80, doc_id=key).where("n_shingles > 0")
+    members = staged(groups.select(F.col("doc_id").alias(key), "component_id").join(once.select(key, F.col("doc_id").alias("id")), key), "corpus-members")
+    first = F.min(F.struct(F.col("id").isNull(), "id", key))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{key}")
+    others = members.join(kept, key, "left_anti").select(key)
+    return once.join(others, key, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
+    _bound_batches(spark)
     redacted = personal_data.redact(docs, personal_data.fit_spans(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
@@ -52,6 +67,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of the tokenised documents with their place in a sequence."""
+    _bound_batches(spark)
     return packing.pack_documents(docs)
 
 

@@ -190,3 +190,34 @@ def test_classifiers_on_held_out_texts(spark, data_root):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     judged = quality.document_quality(spark, folder).join(labels, "doc_id").where("held_out")
     assert judged.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.95
+
+
+def test_no_labelled_texts_give_no_language(spark):
+    docs = table(spark, ["some words", None]).withColumn("lang", F.lit(None).cast("string"))
+    model = language.fit_languages(docs)
+    assert [tuple(r.found) for r in docs.select(language.identify(F.col("text"), model).alias("found")).collect()] == [("und", 0.0, True)] * 2
+
+
+def test_stages_keep_columns_with_their_own_names(spark):
+    docs = table(spark, [" ".join(WORDS[:40]), " ".join(WORDS[100:140])]).withColumns({name: F.lit(name) for name in ("_score", "_key", "_statistics")})
+    model = quality.RuleModel(2.0, [])
+    assert quality.score_quality(docs, model).drop("score").columns == docs.columns
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(kept.collect()) == sorted(docs.collect())
+
+
+def test_vectors_of_other_lengths_take_no_part(spark):
+    rows = [(0, [1, 2]), (1, []), (2, [3, 4]), (3, [5, 6, 7])]
+    frame = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    got = search.top_k(frame, frame.withColumnRenamed("vec_id", "query_id")).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 2, 11), (2, 1, 0, 11)]
+
+
+def test_packed_ids_are_those_of_whole_texts(texts):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    odd = [*(t or "" for t in texts), "It's 12,5 Été\n\n<x> é ok. İ.", "A.. b,. \tc\u00a0d e\u0301 \u0301f 漢字, x,y."]
+    encoder.learn(odd)
+    for text in odd:
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.ids(text) == np.array(whole, "<u4").tobytes()

@@ -19,16 +19,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxledger.llm.staging import staged
-from wxledger.llm.text import mix, slices, text_bytes
+from wxledger.llm.text import mix, text_bytes
+from wxledger.llm.text import slices as byte_slices
 from wxledger.sources.tables import read_table
 
 BUCKETS = 2048
 CENTROIDS = 4
 FIT_ROWS = 8000
+TEXTS_AT_ONCE = 500
 REJECTED_SHARE = 0.001
 UNKNOWN = "und"
 
 
+def slices(starts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of texts bounded in bytes and, as each text takes BUCKETS counters, in number."""
+    for low, high in byte_slices(starts):
+        yield from ((at, min(at + TEXTS_AT_ONCE, high)) for at in range(low, high, TEXTS_AT_ONCE))
+
+
 def _trigrams(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Counts of hashed byte trigrams for each text; everything but letters counts as one blank."""
     letter = ((data | 32) >= 97) & ((data | 32) <= 122) | (data >= 128)
@@ -108,12 +116,12 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", d
     """Fit centroids on about ``fit_rows`` labelled texts of each language, or all it has, chosen by a hash.
 
     However rare a language is, it gets centroids.  Repeated rows count once.  Rows without a text or a language are left out; document frequencies cover all the
-    others.  Fails when there are none.
+    others.  Without any labelled text the model knows no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(doc_id).alias("id")).dropna(subset=["text", "lang"])
     seen, total = document_frequencies(rows.select("text"))
     if not total:
-        raise ValueError("no labelled texts to learn languages from")
+        return LanguageModel(np.zeros(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), [], {})
     idf = np.log((1 + total) / (1 + seen)).astype(np.float32) + 1
     rows = rows.select("text", "lang", F.xxhash64("id", "text").alias("key"))
     # One row per language; Spark broadcasts it only when its measured size allows.
@@ -148,7 +156,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", d
 def identify(text: Column, model: LanguageModel) -> Column:
     """Struct of lang, score (cosine, 0 to 1) and rejected (too far from every centroid).
 
-    A null text, or one without letters, is ``und`` with score 0 and rejected.
+    A null text, one without letters, and any text where the model knows no
+    language, is ``und`` with score 0 and rejected.
     """
 
     @F.arrow_udf("lang string, score double, rejected boolean")
@@ -157,6 +166,8 @@ def identify(text: Column, model: LanguageModel) -> Column:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(rejected)], ["lang", "score", "rejected"])
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+    if not model.languages:
+        return unknown
     return F.when(F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False)), nearest(text)).otherwise(unknown)
 
 

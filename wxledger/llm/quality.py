@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxledger.llm.boosting import fit_trees, sigmoid
+from wxledger.llm.staging import unused
 from wxledger.llm.text import hash_words, slices, text_bytes
 from wxledger.sources.tables import read_table
 
@@ -133,8 +134,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROW
 def score_quality(documents: DataFrame, model: RuleModel, text: str = "text", to: str = "score") -> DataFrame:
     """The documents with their quality score (0 to 1); null texts are scored as empty ones."""
     # The struct is a column of its own, so the statistics are worked out once a text.
-    scored = documents.withColumn("_statistics", statistics(F.col(text)))
-    return scored.withColumn(to, model.score(F.col("_statistics"))).drop("_statistics")
+    stats = unused(documents, "_statistics")
+    return documents.withColumn(stats, statistics(F.col(text))).withColumn(to, model.score(F.col(stats))).drop(stats)
 
 
 def held_out_from_quality() -> Column:

@@ -88,8 +88,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     ``vectors`` has vec_id and vector (numbers of equal length), ``queries`` has
     query_id and vector.  Ties go to the smaller vec_id, a query's own row is
     left out, and a query with fewer candidates gets all of them.  Scores are
-    exact while they stay below 2**53.  Either table empty gives no rows.
+    exact while they stay below 2**53.  Either table empty gives no rows.  Vectors
+    and queries of another length than most vectors have take no part.
     """
+    usual = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    if usual is not None:
+        vectors, queries = (frame.where(F.size("vector") == usual["size"]) for frame in (vectors, queries))
     slots = max(1, ceil(vectors.count() / VECTOR_BLOCK))
     blocks = max(1, ceil(queries.count() / QUERY_BLOCK))
     slot, block = F.pmod(F.xxhash64("vec_id"), F.lit(slots)), F.pmod(F.xxhash64("query_id"), F.lit(blocks))

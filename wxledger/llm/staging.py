@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from wxledger.config import run_path
 
 
+def unused(frame: DataFrame, name: str) -> str:
+    """A column name that the frame doesn't have, beginning with ``name``."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def staged(frame: DataFrame, name: str) -> DataFrame:
     """Write the rows below ``spark.checkpoint.dir`` and read them back.
 

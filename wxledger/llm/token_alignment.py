@@ -30,7 +30,7 @@ from wxledger.llm.text import slices, text_bytes
 from wxledger.sources.tables import read_table
 
 CHUNK_BYTES = 2 << 20
-CACHED_UNITS = 100_000
+CACHED_UNITS = 200_000
 CACHED_LENGTH = 64
 UNITS_AT_ONCE = 5_000
 

@@ -62,15 +62,15 @@ def test_duplicate_station_ids(spark):
 def test_bootstrap_builds_once(spark, scratch):
     location = os.path.join(scratch, "stations")
     lines = station_lines(spark)
-    manual = [("720637", "00223", "SUGAR LAND REGIONAL AIRPORT")]
+    manual = [("700637", "00223", "MADE UP FIELD")]
     first = catalog.load_or_bootstrap_catalog(spark, location, lines, manual)
     files = sorted(os.listdir(location))
     second = catalog.load_or_bootstrap_catalog(spark, location, lines, manual)
     assert sorted(os.listdir(location)) == files
     assert sorted(first.collect(), key=repr) == sorted(second.collect(), key=repr)
     assert first.count() == 7
-    sugar = first.filter(F.col("list_id").isNull()).first()
-    assert sugar.station == "72063700223"
+    added = first.filter(F.col("list_id").isNull()).first()
+    assert added.station == "70063700223"
 
 
 def test_read_station_list_text(spark, scratch):
@@ -85,7 +85,7 @@ def test_read_station_list_text(spark, scratch):
 
 
 def test_manual_station_without_name_is_dropped(spark):
-    manual = [("720637", "00223", "SUGAR LAND REGIONAL AIRPORT"), ("700001", "00001", None), ("700002", "00002", "")]
+    manual = [("700637", "00223", "MADE UP FIELD"), ("700001", "00001", None), ("700002", "00002", "")]
     built = catalog.build_catalog(station_lines(spark), manual)
     stations = {r.station for r in built.filter(F.col("list_id").isNull()).collect()}
-    assert stations == {"72063700223", "70000200002"}
+    assert stations == {"70063700223", "70000200002"}

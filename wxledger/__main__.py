@@ -2,7 +2,7 @@
 
     python -m wxledger <job> <folder> [--output PATH] [--show N]
     python -m wxledger incremental_weather_load <folder> --run-day 2024-03-15 --store PATH
-    python -m wxledger daily_fetch <folder> --store PATH --station 72243012960
+    python -m wxledger daily_fetch <folder> --store PATH --station 90000100001
 
 The result is written as Parquet to ``--output`` when given, else its first
 rows are shown.  ``python -m wxledger --list`` prints the job names.

@@ -2,10 +2,11 @@
 
 Both tokenizers cut a text before a blank or line feed that stands alone between
 two words, and between a plain letter and a mark.  Texts are split there and each
-distinct unit is encoded once, many in one call.  Character offsets of the one and byte spans of the other tell which
-unit a token belongs to.  Inside a unit the tokens' decoded bytes give the exact
-edges, also where a token ends inside a character.  Bytes where tokens of both end
-cut a unit into groups, and every pair of tokens in a group is linked.
+distinct unit is encoded once, many in one call.  Character offsets of the one and
+byte spans of the other tell which unit a token belongs to.  Inside a unit the
+tokens' decoded bytes give the exact edges, also where a token ends inside a
+character.  Bytes where tokens of both end cut a unit into groups, and every pair
+of tokens in a group is linked.
 
 How many documents hold a linked pair is counted over the whole corpus.  Texts are
 handled in chunks of some megabytes; a chunk sends each of its distinct pairs once

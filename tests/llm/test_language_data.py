@@ -40,19 +40,37 @@ def runs(text, size):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def test_near_duplicate_groups_match_brute_force(spark, texts):
-    sets = [runs(t, 5) for t in texts]
+def linked_groups(texts, size=5, percent=80):
+    """Set size and smallest linked id of each text, from comparing all pairs."""
+    sets = [runs(t, size) for t in texts]
     group = list(range(len(texts)))
-    for _ in range(5):
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.group_near_duplicates(table(spark, texts)).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= percent * len(a | b)]
+    before = None
+    while group != before:
+        before = list(group)
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def found_groups(spark, texts):
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.group_near_duplicates(table(spark, texts)).collect()}
+
+
+def test_near_duplicate_groups_match_brute_force(spark, texts):
+    assert found_groups(spark, texts) == linked_groups(texts)
     assert near_duplicates.group_near_duplicates(table(spark, [])).count() == 0
 
 
+def test_groups_of_texts_that_share_passages(spark):
+    rng = random.Random(5)
+    passage = rng.choices(WORDS, k=60)
+    alike = [" ".join([*passage, *rng.choices(WORDS, k=40)]) for _ in range(40)]
+    growing = [" ".join(WORDS[:k]) for k in (10, 11, 13, 20, 24, 29, 60, 73, 90, 200, 300)]
+    texts = [*alike, *growing, alike[3] + " end", alike[7] + " end of it"]
+    assert found_groups(spark, texts) == linked_groups(texts)
+
+
 def test_one_row_of_each_group_is_kept(spark):
     first, second, third = (" ".join(WORDS[i : i + 40]) for i in (0, 100, 200))
     rows = [(1, first), (2, first), (2, second), (3, third), (3, third), (None, third), (None, "no id"), (None, "no id"), (4, None)]

@@ -6,7 +6,8 @@ others through its distances to pivots.
 1. The first pivots are single word runs.  A text lies nearest to those that it
    holds; taken in one fixed order, rare ones first, two texts within the wanted
    distance share one of their first few.  Each text is therefore copied into
-   the regions of just these, and no pair is lost.
+   the regions of just these, and no pair is lost.  A region is cut where the next
+   larger set is too large to be linked with any smaller one.
 2. Inside the regions documents become pivots.  Each text joins the Voronoi
    region of the pivot it shares most with, their distance is worked out exactly,
    and texts within reach of it are linked.
@@ -259,14 +260,18 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     firsts = members.where("doc_id = first_id and n > 0").select("doc_id").distinct()
     signatures = signatures.join(firsts, "doc_id", "left_semi")
 
-    # Regions of single word runs, each with its first document as a pivot.
+    # Regions of single word runs, cut wherever set sizes lie too far apart for a link; each has one document as a pivot.
     spread = signatures.select("doc_id", "n", F.explode("leads").alias("run"))
-    order = Window.partitionBy("run").orderBy("priority", "doc_id")
+    by_size = Window.partitionBy("run").orderBy("n", "doc_id")
+    opens = F.coalesce(F.col("before") * 100 < F.col("n") * percent, F.lit(True))
+    closes = F.coalesce(F.col("n") * 100 < F.col("after") * percent, F.lit(True))
+    in_region = Window.partitionBy("run", "region")
     regions = staged(
-        spread.withColumn("priority", F.xxhash64("doc_id"))
-        .withColumns({"pivot": F.first("doc_id").over(order), "next": F.lead("doc_id").over(order)})
-        .where(F.col("next").isNotNull() | (F.col("pivot") != F.col("doc_id")))
-        .select("run", "doc_id", "n", "pivot"),
+        spread.withColumns({"before": F.lag("n").over(by_size), "after": F.lead("n").over(by_size)})
+        .where(~(opens & closes))
+        .withColumn("region", F.sum(opens.cast("int")).over(by_size))
+        .withColumn("pivot", F.min(F.struct(F.xxhash64("doc_id"), "doc_id")).over(in_region)["doc_id"])
+        .select(F.xxhash64("run", "region").alias("run"), "doc_id", "n", "pivot"),
         "near-regions",
     )
     join = _Join(documents, signatures, size, percent)

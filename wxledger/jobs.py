@@ -407,6 +407,11 @@ def meter_interval_landing(spark: SparkSession, folder: str) -> DataFrame:
     return meters.land_intervals(_t(spark, folder, "meter_reads"), target)
 
 
+def meter_folder_landing(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Interval rows of a download folder (``<meter>/<yyyyMMdd>.csv``), landed into month partitions at ``store``."""
+    return meters.land_folder(spark, folder, store or run_path(spark, "meter_intervals"))
+
+
 def meter_read_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Interval rows quarantined with a reason, written to a quarantine table."""
     bad = meters.validate_reads(_t(spark, folder, "meter_reads"))

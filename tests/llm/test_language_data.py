@@ -189,6 +189,26 @@ def test_ngram_scores_do_not_depend_on_chunks(spark, texts):
     assert np.allclose(*scores, rtol=1e-9)
 
 
+@pytest.mark.parametrize("parts", [4, 7])
+def test_ngram_counts_do_not_depend_on_levels(spark, texts, monkeypatch, parts):
+    rows = table(spark, texts[:80]).select("doc_id", "text", (F.col("doc_id") % 3 > 0).alias("trained")).repartition(9, "doc_id")
+    chunks = ngram_model.staged(ngram_model.chunk_texts(rows), "test-chunks")
+
+    def counts():
+        found = {}
+        rows = ngram_model.count_ngrams(chunks, parts).orderBy("chunk", "part").collect()
+        for r in rows:
+            words, pairs = found.setdefault(r.chunk, ([], []))
+            words += ngram_model.unpack(r.words).tolist()
+            pairs += ngram_model.unpack(r.pairs).tolist()
+        return found, sum(r.distinct for r in rows), len(rows)
+
+    direct, distinct, sent = counts()
+    monkeypatch.setattr(ngram_model, "FAN_OUT", 2)
+    levels, also, fewer = counts()
+    assert levels == direct and also == distinct and fewer < sent == parts * len(direct)
+
+
 def test_frequent_contexts_have_levels_of_their_own():
     levels = ngram_model._level(np.array([0, 1, 2, 1024, 2048, 1 << 20, 1 << 40]))
     assert levels.tolist() == [0, 1, 2, 11, 12, 21, 41] and levels.max() < ngram_model.LEVELS

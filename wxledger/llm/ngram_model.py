@@ -8,7 +8,8 @@ expectation-maximisation on counts from which each token has been deleted.
 Counts cover the whole corpus and never meet in one place.  Texts are hashed in
 chunks of some megabytes.  A chunk sends each of its distinct words and pairs
 once, packed by hash range; a range adds up the counts of all chunks and returns
-each chunk the totals of its own words and pairs, in order.
+each chunk the totals of its own words and pairs, in order.  In large corpora this
+goes through several levels, so that the rows sent grow with the texts.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ from wxledger.sources.tables import read_table
 
 CHUNK_BYTES = 6 << 20
 RANGE_TOKENS = 3_000_000
+FAN_OUT = 64
 LEVELS = 64  # one for each power of two that a count can reach
 _END = np.uint64(0x5BF03635F0A5B1E9)
 _PAIR_BITS = np.uint64(16)
 _CHUNKS = "chunk bigint, ids array<bigint>, trained array<boolean>, tokens array<int>, words binary, order binary, trained_tokens bigint"
+_PACKETS = "chunk bigint, part int, words binary, word_counts binary, pairs binary, pair_counts binary"
 _TOTALS = "chunk bigint, part int, words binary, pairs binary, distinct bigint"
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -99,8 +102,84 @@ def _parts(keys: np.ndarray, bits: int, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(bits - 24)) * np.uint64(parts) >> np.uint64(24)).astype(int)
 
 
+def _cut(keys: np.ndarray, counts: np.ndarray, bits: int, ranges: range, parts: int) -> tuple[list[bytes], list[bytes]]:
+    """Ascending keys and their counts, packed for each of these hash ranges out of ``parts``."""
+    cuts = np.searchsorted(_parts(keys, bits, parts), np.arange(ranges.start, ranges.stop + 1))
+    spans = list(zip(cuts[:-1], cuts[1:], strict=True))
+    return [pack(_steps(keys[a:b])) for a, b in spans], [pack(counts[a:b]) for a, b in spans]
+
+
+def _packets(sender: int, ranges: range, columns: list[list[bytes]]) -> pa.RecordBatch:
+    arrays = [pa.array([sender] * len(ranges), pa.int64()), pa.array(ranges, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)]
+    return pa.RecordBatch.from_arrays(arrays, ["chunk", "part", "words", "word_counts", "pairs", "pair_counts"])
+
+
+def _merged(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys of all packets, their summed counts, each key's place among them, and where packets end."""
+    keys = [np.cumsum(unpack(x.as_py())) for x in table[f"{kind}s"]]
+    counts = np.concatenate([unpack(x.as_py()) for x in table[f"{kind}_counts"]])
+    known, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return known, np.bincount(place, counts, len(known)).astype(np.int64), place, np.cumsum([len(k) for k in keys])[:-1]
+
+
+def _answers(table: pa.Table, totals: list[list[bytes]], distinct: int) -> pa.Table:
+    # The number of distinct trained words stands on one of the rows.
+    firsts = [distinct] + [0] * (len(table) - 1)
+    return pa.table([table["chunk"], table["part"], *(pa.array(t, pa.binary()) for t in totals), pa.array(firsts, pa.int64())],
+                    ["chunk", "part", "words", "pairs", "distinct"])
+
+
+def _sum_packets(packets: DataFrame, senders: int, cut: int, depth: int, ranges: int) -> DataFrame:
+    """Corpus counts of every packet's keys, in order; ``depth`` more cuts lead to the last ranges."""
+    if not depth:
+
+        def add(table: pa.Table) -> pa.Table:
+            out, distinct = [], 0
+            for kind in ("word", "pair"):
+                _, total, place, ends = _merged(table, kind)
+                distinct = distinct if out else int((total > 0).sum())
+                out.append([pack(x) for x in np.split(total[place], ends)])
+            return _answers(table, out, distinct)
+
+        return packets.groupBy("part").applyInArrow(add, _TOTALS)
+
+    teams = ceil(senders / cut)
+
+    def merge(table: pa.Table) -> pa.Table:
+        part, team = table["part"][0].as_py(), table["team"][0].as_py()
+        finer, columns = range(part * cut, (part + 1) * cut), []
+        for kind, bits in (("word", 64), ("pair", 48)):
+            known, total, _, _ = _merged(table, kind)
+            columns += _cut(known, total, bits, finer, ranges * cut)
+        return pa.Table.from_batches([_packets(team, finer, columns)])
+
+    def hand_back(left: pa.Table, right: pa.Table) -> pa.Table:
+        right, out = right.sort_by("part"), []
+        for kind in ("word", "pair"):
+            _, _, place, ends = _merged(left, kind)
+            total = np.concatenate([unpack(x.as_py()) for x in right[f"{kind}s"]])
+            out.append([pack(x) for x in np.split(total[place], ends)])
+        return _answers(left, out, sum(right["distinct"].to_pylist()))
+
+    packets = staged(packets.withColumn("team", F.pmod(F.xxhash64("chunk"), F.lit(teams))), "ngram-packets")
+    merged = packets.groupBy("part", "team").applyInArrow(merge, _PACKETS)
+    totals = staged(_sum_packets(merged, teams, cut, depth - 1, ranges * cut), "ngram-sums")
+    of_team = totals.withColumns({"of": F.floor(F.col("part") / cut).cast("int"), "team": F.col("chunk")})
+    return packets.groupBy("part", "team").cogroup(of_team.groupBy("of", "team")).applyInArrow(hand_back, _TOTALS)
+
+
 def count_ngrams(chunks: DataFrame, parts: int) -> DataFrame:
-    """For each chunk and hash range, the corpus counts of the chunk's words and pairs, in order."""
+    """For each chunk and hash range, the corpus counts of the chunk's words and pairs, in order.
+
+    There are at least ``parts`` ranges in the end.  A chunk addresses ``FAN_OUT``
+    at most: where more are needed, ranges are cut again level by level, and as
+    many chunks as a range was cut into are merged before each further cut.  So
+    packets neither shrink nor outnumber the texts as the corpus grows.
+    """
+    depth = 1
+    while FAN_OUT**depth < parts:
+        depth += 1
+    cut = next(n for n in range(1, FAN_OUT + 1) if n**depth >= parts)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,32 +189,11 @@ def count_ngrams(chunks: DataFrame, parts: int) -> DataFrame:
                 trained = np.array(row["trained"])[text]
                 columns = []
                 for keys, of, bits in ((words, order, 64), (pairs, pair, 48)):
-                    counts = np.bincount(of[trained], minlength=len(keys))
-                    cuts = np.searchsorted(_parts(keys, bits, parts), np.arange(parts + 1))
-                    spans = list(zip(cuts[:-1], cuts[1:], strict=True))
-                    columns += [[pack(_steps(keys[a:b])) for a, b in spans], [pack(counts[a:b]) for a, b in spans]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["chunk"]] * parts, pa.int64()), pa.array(range(parts), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
-                    ["chunk", "part", "words", "word_counts", "pairs", "pair_counts"],
-                )
-
-    def add(table: pa.Table) -> pa.Table:
-        out, distinct = [], 0
-        for kind in ("word", "pair"):
-            keys = [np.cumsum(unpack(x.as_py())) for x in table[f"{kind}s"]]
-            counts = np.concatenate([unpack(x.as_py()) for x in table[f"{kind}_counts"]])
-            known, place = np.unique(np.concatenate(keys), return_inverse=True)
-            total = np.bincount(place, counts, len(known)).astype(np.int64)
-            distinct = distinct if out else int((total > 0).sum())
-            cuts = np.cumsum([len(k) for k in keys])[:-1]
-            out.append([pack(x) for x in np.split(total[place], cuts)])
-        # The range's number of distinct trained words stands on one of its rows.
-        firsts = [distinct] + [0] * (len(table) - 1)
-        return pa.table([table["chunk"], table["part"], pa.array(out[0], pa.binary()), pa.array(out[1], pa.binary()), pa.array(firsts, pa.int64())],
-                        ["chunk", "part", "words", "pairs", "distinct"])
-
-    keys = "chunk bigint, part int, words binary, word_counts binary, pairs binary, pair_counts binary"
-    return chunks.mapInArrow(send, keys).groupBy("part").applyInArrow(add, _TOTALS)
+                    columns += _cut(keys, np.bincount(of[trained], minlength=len(keys)), bits, range(cut), cut)
+                yield _packets(row["chunk"], range(cut), columns)
+
+    senders = chunks.count() if depth > 1 else 0
+    return _sum_packets(chunks.mapInArrow(send, _PACKETS), senders, cut, depth - 1, cut)
 
 
 def _estimates(row: dict, totals: pa.Table) -> tuple[np.ndarray, ...]:

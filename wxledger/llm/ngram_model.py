@@ -29,7 +29,7 @@ from wxledger.sources.tables import read_table
 
 CHUNK_BYTES = 6 << 20
 RANGE_TOKENS = 3_000_000
-FAN_OUT = 64
+FAN_OUT = 4096  # ranges that one chunk addresses; packets still hold hundreds of keys
 LEVELS = 64  # one for each power of two that a count can reach
 _END = np.uint64(0x5BF03635F0A5B1E9)
 _PAIR_BITS = np.uint64(16)

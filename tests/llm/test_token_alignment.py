@@ -7,12 +7,13 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from wxledger.llm import token_alignment
+from wxledger.llm import staging, token_alignment
 
 SCHEMA = "doc_id bigint, text string, pair int, chunk int, total string"
 
@@ -82,3 +83,20 @@ def test_alignment_matches_whole_texts(spark, files):
     for row in shown:
         assert [(g.a, g.b) for g in row.g or []] == groups[row.doc_id]
     assert token_alignment.align_tokens(docs.limit(0), *files).count() == 0
+
+
+def test_few_chunks_are_held_at_once(spark, files, monkeypatch):
+    """A reader takes in a whole row group, and a chunk may have megabytes."""
+    written = []
+
+    def staged(*args):
+        written.append(staging.staged(*args))
+        return written[-1]
+
+    monkeypatch.setattr(token_alignment, "staged", staged)
+    monkeypatch.setattr(token_alignment, "CHUNK_BYTES", 1)
+    docs = spark.createDataFrame([(i, "two words") for i in range(9)], "doc_id bigint, text string").coalesce(1)
+    token_alignment.align_tokens(docs, *files)
+    groups = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in written[0].inputFiles()]
+    assert max(meta.row_group(i).num_rows for meta in groups for i in range(meta.num_row_groups)) <= token_alignment.CHUNKS_AT_ONCE
+    assert sum(meta.num_rows for meta in groups) == 9

@@ -15,12 +15,15 @@ def unused(frame: DataFrame, name: str) -> str:
     return name
 
 
-def staged(frame: DataFrame, name: str) -> DataFrame:
+def staged(frame: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """Write the rows below ``spark.checkpoint.dir`` and read them back.
 
     Cuts the lineage, survives lost executors and keeps choices that depend on
-    partitioning (such as partition numbers) as they were when written.
+    partitioning (such as partition numbers) as they were when written.  A task
+    holds thousands of rows when it writes or reads them; ``rows_at_once`` sets a
+    lower number for rows of some megabytes.
     """
     path = run_path(frame.sparkSession, name)
-    frame.write.parquet(path)
+    options = {"parquet.block.row.count.limit": rows_at_once} if rows_at_once else {}
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -31,6 +31,7 @@ from wxledger.llm.text import slices, text_bytes
 from wxledger.sources.tables import read_table
 
 CHUNK_BYTES = 2 << 20
+CHUNKS_AT_ONCE = 4
 CACHED_UNITS = 200_000
 CACHED_LENGTH = 64
 UNITS_AT_ONCE = 5_000
@@ -265,7 +266,7 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str, doc_id: str
     with open(byte_level, encoding="utf-8") as first, open(pieces, "rb") as second:
         definitions = first.read(), second.read()
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    chunks = staged(_align_texts(rows, *definitions), "aligned-chunks")
+    chunks = staged(_align_texts(rows, *definitions), "aligned-chunks", CHUNKS_AT_ONCE)
     held = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "documents")).alias("place", "held"))
     held = held.select("chunk", "place", F.col("held.pairs").alias("pair"), F.col("held.documents").alias("documents"))
     totals = held.groupBy("pair").agg(F.sum("documents").alias("total")).withColumn("a", F.shiftright("pair", _ID_BITS))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from wxledger.schemas import REPORT_HEADER
+from wxledger.sources import archive
 from wxledger.sources.archive import fetch_ranges, parse_report_body
 from wxledger.sources.csv_files import read_csv_by_header, read_csv_with_header
 
@@ -111,6 +114,18 @@ def test_fetch_ranges_with_stub_opener(spark):
         fetch_ranges(requests, opener=opener, on_error="fail").collect()
 
 
+def test_long_answers_are_taken_in_part_by_part(spark, monkeypatch):
+    """Few answers share a row group, which readers take in whole, and lines keep their numbers across parts."""
+    monkeypatch.setattr(archive, "LINES_AT_ONCE", 2)
+    body = "\n".join([HEADER, *LINES, LINES[0], LINES[1]]).encode()
+    requests = spark.createDataFrame([(i, "s", f"http://archive.invalid/{i}", "a.csv") for i in range(9)], "fetch_id bigint, station string, url string, file_name string")
+    answers = archive.send_requests(requests, lambda url, timeout: (200, body), tasks=1)
+    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in answers.inputFiles()]
+    assert max(meta.row_group(i).num_rows for meta in files for i in range(meta.num_row_groups)) <= archive.ANSWERS_AT_ONCE
+    got = archive.parse_answers(answers).groupBy("fetch_id").agg(F.sort_array(F.collect_list("seq")).alias("seq")).collect()
+    assert len(got) == 9 and all(r.seq == [1, 2, 3, 4, 5] for r in got)
+
+
 def test_list_landed_files_and_land_folder(spark, scratch):
     from wxledger.plans.meters import land_folder
     from wxledger.sources.landed import list_landed_files

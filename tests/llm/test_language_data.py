@@ -121,6 +121,15 @@ def test_packing_places_every_token_once(spark, texts):
     assert packing.pack_documents(table(spark, [])).count() == 0
 
 
+def test_sequences_hold_the_tokens_of_their_documents(spark, texts):
+    got = corpus_pipeline.pack_into_sequences(spark, table(spark, texts), "").toPandas().sort_values(["doc_id", "piece"])
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    assert [len(ids) for ids in got["ids"]] == got["length"].tolist()
+    for doc_id, own in got.groupby("doc_id")["ids"]:
+        assert np.concatenate(own.tolist()).tolist() == [*np.frombuffer(encoder.ids(texts[doc_id] or ""), "<u4").tolist(), packing.END_ID]
+
+
 def test_packing_plan_uses_all_counts():
     counts = np.zeros(101, int)
     counts[[100, 60, 40, 30, 10, 7]] = [3, 50, 20, 33, 90, 11]

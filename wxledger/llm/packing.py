@@ -29,7 +29,7 @@ CACHED_WORDS = 600_000
 WORDS_AT_ONCE = 5_000
 TEXTS_AT_ONCE = 500
 RANK_BLOCKS = 256
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
 
 
 class WordEncoder(dict):
@@ -97,7 +97,7 @@ def _encoder(definition: str) -> WordEncoder:
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, limit: int = LIMIT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id, piece, start, length and ids_crc32 of every document's pieces.
+    """doc_id, piece, start, length, ids_crc32 and token ids of every document's pieces.
 
     ``tokenizer`` is the path of a tokenizer file on the machine that plans the
     job.  A document is its tokens and one end token; only longer ones than
@@ -113,15 +113,19 @@ def token_pieces(documents: DataFrame, tokenizer: str, limit: int = LIMIT, doc_i
         for batch in parts:
             encoder.learn([body or "" for body in batch.column(1).to_pylist()])
             rows: list[tuple] = []
+            tokens: list[bytes] = []
             for key, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encoder.ids(body.as_py() or "") + end
+                tokens.append(ids)
                 for at in range(0, len(ids), 4 * limit):
                     part = ids[at : at + 4 * limit]
                     rows.append((key, at // (4 * limit), at // 4, len(part) // 4, zlib.crc32(part)))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            edges = np.cumsum([0, *columns[3]], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.frombuffer(b"".join(tokens), "<i4")))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32"]
+                [*(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), ids], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
             )
 
     return documents.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(cut, _PIECES)
@@ -219,12 +223,19 @@ def pack_pieces(pieces: DataFrame, limit: int = LIMIT) -> DataFrame:
     )
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def pack_documents(documents: DataFrame, tokenizer: str | None = None, limit: int = LIMIT) -> DataFrame:
-    """Tokenise, cut and pack documents; ``tokenizer`` defaults to the file in ``TOKENIZER_DIR``."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(staged(token_pieces(documents, path, limit), "token-pieces"), limit)
+    """Tokenise, cut and pack documents; ``tokenizer`` defaults to the file in ``TOKENIZER_DIR``.
+
+    A sequence is the ``ids`` of its pieces, joined by ``offset``.
+    """
+    return pack_pieces(staged(token_pieces(documents, tokenizer or _tokenizer(), limit), "token-pieces"), limit)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """Places and digests of all documents packed into sequences of at most 2048 tokens."""
+    pieces = token_pieces(read_table(spark, folder, "documents"), _tokenizer()).drop("ids")
+    return pack_pieces(staged(pieces, "token-pieces"))

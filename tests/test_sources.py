@@ -98,6 +98,15 @@ def test_fetch_ranges_with_files(spark, scratch):
     assert "\n".join([HEADER, *LINES[:2], ""]) in {r.value for r in kept.collect()}
 
 
+def test_kept_answers_are_compressed(spark, scratch):
+    body = "\n".join([HEADER, *LINES[:2] * 1000]) + "\n"
+    answers = spark.createDataFrame([(1, "s", "a.csv", 200, body, "u")], archive.ANSWER_SCHEMA)
+    archive.keep_answers(answers, scratch)
+    kept = spark.read.text(scratch, wholetext=True)
+    assert kept.first().value == body
+    assert sum(os.path.getsize(path.removeprefix("file://")) for path in kept.inputFiles()) < len(body) / 5
+
+
 def test_fetch_ranges_with_stub_opener(spark):
     body = (HEADER + "\n" + LINES[0] + "\n").encode()
 

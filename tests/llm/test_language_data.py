@@ -264,7 +264,17 @@ def test_packed_ids_are_those_of_whole_texts(texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         encoder = packing.WordEncoder(file.read())
     odd = [*(t or "" for t in texts), "It's 12,5 Été\n\n<x> é ok. İ.", "A.. b,. \tc\u00a0d e\u0301 \u0301f 漢字, x,y."]
-    encoder.learn(odd)
-    for text in odd:
+    odd += ["", "Don't stop### Été!?, <b>Bold</b>... ΟΔΟΣ, x' a<|endoftext|>, A<|ENDOFTEXT|> n~= (1)"]  # made up
+    encoder.learn(word for text in odd for word in encoder.words(text))
+    ids, edges = encoder.columns(pa.array([*odd, None]))
+    for text, first, last in zip([*odd, ""], edges[:-1], edges[1:], strict=True):
         whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.ids(text) == np.array(whole, "<u4").tobytes()
+        assert ids[first:last].tolist() == whole
+
+
+def test_words_that_differ_in_case_or_marks_are_encoded_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    encoder.columns(pa.array(["Word word, WORD### word?!"]))  # made up
+    assert sum("word" in known.lower() for known in encoder) == 1

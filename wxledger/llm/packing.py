@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ CACHED_WORDS = 600_000
 WORDS_AT_ONCE = 5_000
 TEXTS_AT_ONCE = 500
 RANK_BLOCKS = 256
+# Marks that are tokens of their own after a letter; ">" may end a special token.
+_MARKS = "!\"#$%&'()*+,-./:;<=?@[\\]^_`{|}~"
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
 
 
@@ -46,32 +49,31 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
 
     @staticmethod
-    def _without_mark(word: str) -> str:
-        """The word without a closing mark that is a token of its own, as it is after a plain letter."""
-        return word[:-1] if len(word) > 1 and word[-1] in ".," and word[-2].isascii() and word[-2].isalpha() else word
+    def _without_marks(word: str) -> str:
+        """The word without closing marks, where they stand after a letter that normalization leaves a letter."""
+        plain = word.rstrip(_MARKS)
+        return plain if plain[-1:].isalpha() and plain[-1] < "\u0130" else word
 
     def __missing__(self, word: str) -> bytes:
-        # Case doesn't matter to the tokenizer.
-        if (plain := self._without_mark(word)) != word:
-            out = self[plain] + self[word[-1]]
-        elif word.isascii() and word != word.lower():
-            out = self[word.lower()]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
-            out = np.array(ids, "<u4").tobytes()
-        self[word] = out
+        if (plain := self._without_marks(word)) != word:
+            return self[plain] + self[word[len(plain) :]]
+        # Case doesn't matter to the tokenizer, except in special tokens.
+        if word.isascii() and "<|" not in word and word != word.lower():
+            return self[word.lower()]
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
+        self[word] = out = np.array(ids, "<u4").tobytes()
         return out
 
     @staticmethod
     def words(text: str) -> list[str]:
         return text.replace("\n", " ").split(" ")
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode the new words of some texts, many in one call; character offsets tell whose a token is."""
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode the new ones of some words, many in one call; character offsets tell whose a token is."""
         if len(self) >= CACHED_WORDS:
             self.clear()
-        plain = (self._without_mark(word) for word in {word for text in texts for word in self.words(text)} if word not in self)
-        new = list({word.lower() if word.isascii() else word for word in plain} - self.keys() - {""})
+        plain = {self._without_marks(word) for word in words if word not in self}
+        new = [word for word in {word.lower() if word.isascii() and "<|" not in word else word for word in plain} if word and word not in self]
         for low in range(0, len(new), WORDS_AT_ONCE):
             some = new[low : low + WORDS_AT_ONCE]
             encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
@@ -84,6 +86,25 @@ class WordEncoder(dict):
     def ids(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.words(text)))
 
+    def columns(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in turn, and where each text begins and the last one ends.
+
+        Each distinct word is looked up once.
+        """
+        whole = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
+        split = pc.split_pattern(pc.if_else(pc.match_substring(whole, "<|"), whole, pc.ascii_lower(whole)), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self.learn(words)
+        known = [self[word] for word in words]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        codes = coded.indices.to_numpy()
+        length = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        at = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], length) + np.arange(ends[-1])
+        edges = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        return np.frombuffer(b"".join(known), "<u4")[at], ends[edges]
+
 
 _ENCODERS: dict[str, WordEncoder] = {}
 
@@ -105,25 +126,23 @@ def token_pieces(documents: DataFrame, tokenizer: str, limit: int = LIMIT, doc_i
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         parts = (batch.slice(low, TEXTS_AT_ONCE) for batch in batches for low in range(0, len(batch), TEXTS_AT_ONCE))
         for batch in parts:
-            encoder.learn([body or "" for body in batch.column(1).to_pylist()])
+            tokens, edges = encoder.columns(batch.column(1))
+            tokens = np.insert(tokens, edges[1:], END_ID)
+            edges = (edges + np.arange(len(edges))).tolist()
             rows: list[tuple] = []
-            tokens: list[bytes] = []
-            for key, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.ids(body.as_py() or "") + end
-                tokens.append(ids)
-                for at in range(0, len(ids), 4 * limit):
-                    part = ids[at : at + 4 * limit]
-                    rows.append((key, at // (4 * limit), at // 4, len(part) // 4, zlib.crc32(part)))
+            for key, first, last in zip(batch.column(0).to_pylist(), edges[:-1], edges[1:], strict=True):
+                for at in range(first, last, limit):
+                    part = tokens[at : min(at + limit, last)]
+                    rows.append((key, (at - first) // limit, at - first, len(part), zlib.crc32(part)))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             edges = np.cumsum([0, *columns[3]], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.frombuffer(b"".join(tokens), "<i4")))
+            ids = pa.ListArray.from_arrays(pa.array(edges), pa.array(tokens.view("<i4")))
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), ids], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
             )

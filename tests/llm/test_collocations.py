@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from wxledger.llm import collocations
@@ -58,5 +59,12 @@ def test_phrases_match_plain_counting(spark, limit):
     assert len(got) == len(set(got)) and set(got) == plain_phrases(rows, limit)
 
 
+def test_words_are_counted_a_megabyte_at_a_time():
+    texts = ["word " * 20_000] * 40  # 4 MB
+    flows = [flow for flow, _ in collocations._flows(pa.record_batch([pa.array(texts), pa.array(["en"] * 40)], ["text", "lang"]))]
+    assert sum(len(flow.words) for flow in flows) == 800_000
+    assert max(len(flow.data) for flow in flows) <= 1.1 * 2**20
+
+
 def test_no_texts_give_no_phrases(spark):
     assert collocations.mine_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0

@@ -35,7 +35,7 @@ LIMIT = 2000
 LEAST_COUNT = 10
 ABSORBED_PERCENT = 50
 UNKNOWN = "und"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20  # a slice takes some hundred times as much memory while its words are counted
 FIRST_LEVEL = 4  # times the limit: how many of the best pairs are opened at first
 MOST_FIELD_BITS = 26
 

@@ -32,6 +32,11 @@ def test_normalize_plan(spark, data_root):
         assert python not in plan
 
 
+def test_rebuild_sorts_only_shuffled_reports(spark, data_root):
+    raw, lines = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("obs_raw", "station_lines"))
+    assert not sorts_before_shuffle(weather.full_history_rebuild_rows(raw, parse_station_list(lines)))
+
+
 def test_settled_hours_reads_three_columns(spark, data_root):
     plan = physical(jobs.settled_hours_by_station(spark, f"{data_root}/sf0.01"))
     assert "ReadSchema: struct<STATION:string,DATE:string,REPORT_TYPE:string>" in plan

@@ -37,6 +37,10 @@ def test_rebuild_sorts_only_shuffled_reports(spark, data_root):
     assert not sorts_before_shuffle(weather.full_history_rebuild_rows(raw, parse_station_list(lines)))
 
 
+def test_backfill_sorts_only_shuffled_reports(spark, data_root):
+    assert not sorts_before_shuffle(jobs.weather_backfill_range(spark, f"{data_root}/sf0.01"))
+
+
 def test_settled_hours_reads_three_columns(spark, data_root):
     plan = physical(jobs.settled_hours_by_station(spark, f"{data_root}/sf0.01"))
     assert "ReadSchema: struct<STATION:string,DATE:string,REPORT_TYPE:string>" in plan

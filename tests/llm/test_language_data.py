@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wxledger.llm import fingerprints, language, mixing, near_duplicates, ngram_model, packing, personal_data, quality, search, sharding
+from wxledger.llm import boosting, fingerprints, language, mixing, near_duplicates, ngram_model, packing, personal_data, quality, search, sharding
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size int, _copy int"
 WORDS = [f"w{i}" for i in range(300)]
@@ -168,6 +168,29 @@ def test_rare_personal_data_is_learned(spark):
     assert personal_data.KINDS.index("card") in model.thresholds
 
 
+def test_thresholds_come_from_all_examples(spark):
+    """A few valid numbers stand where others are invalid; the share to accept is of all valid ones, however little they weigh."""
+    rng = random.Random(7)
+    numbers = [str(rng.randint(10**15, 10**16 - 1)) for _ in range(6000)]
+    valid, others = ([n for n in numbers if personal_data.luhn(n) == passes] for passes in (True, False))
+    texts = [*(f"paid {n}" for n in valid[:376]), *(f"item 12345: {n}" for n in [*valid[376:400], *others[:400]])]
+    model = personal_data.fit_spans(table(spark, texts), "text", 20)
+    rows = np.array([row for text in texts for row in personal_data.examples(text) if row[2] and row[-1]])
+    scores = boosting.predict(model.trees, rows[:, :-1])
+    assert math.isclose(model.thresholds[2], np.quantile(scores, 0.05), abs_tol=2e-6)
+    assert np.quantile(scores, 0.05) < np.quantile(scores, 0.07) - 0.1
+
+
+def test_trees_from_a_table_equal_those_from_memory(spark):
+    rng = np.random.default_rng(2)
+    rows = rng.integers(0, 90, (800, 3)).astype(float)
+    labels = (rows[:, 0] + rng.normal(0, 20, 800) > rows[:, 1]).astype(float)
+    cuts = np.stack([boosting.cut_points(*np.unique(column, return_counts=True)) for column in rows.T])
+    coded = [(bytearray(code.tobytes()), float(label), 1.0) for code, label in zip(boosting.code_rows(rows, cuts), labels, strict=True)]
+    found = boosting.fit_trees_on_table(spark.createDataFrame(coded, "codes binary, label double, weight double"), cuts, trees=4)
+    assert np.allclose(boosting.predict(found, rows), boosting.predict(boosting.fit_trees(rows, labels, trees=4), rows), atol=1e-4)
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-50, 50, (300, 10))

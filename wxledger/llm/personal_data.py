@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxledger.llm.boosting import Tree, fit_trees, predict
+from wxledger.llm.boosting import Tree, code_rows, cut_points, fit_trees_on_table, predict
 from wxledger.llm.staging import staged
 from wxledger.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 FIT_EXAMPLES = 10_000
 KEPT_SHARE = 0.95
+# Scores are told apart to a millionth, which bounds how many different ones a quantile has to count.
+SCORE_STEPS = 1_000_000
 TEXTS_AT_ONCE = 1000
 Span = tuple[int, int]
 
@@ -153,13 +155,13 @@ class SpanModel:
 
 
 def fit_spans(documents: DataFrame, text: str = "text", fit_examples: int = FIT_EXAMPLES) -> SpanModel:
-    """Learn from about ``fit_examples`` positives and as many others of each kind, or all there are.
+    """Learn from the candidates in all texts; copies of a text count once.
 
-    They are chosen by a hash from the candidates in all texts, so rare kinds are
-    learned too; copies of a text count once.  A candidate with a strict format is
-    a positive.  A kind accepts what scores at least as high as all but 5 % of its
-    positives do.  Without positives and others to tell apart, only the strict
-    finds are used.
+    A candidate with a strict format is a positive.  All positives of a kind together
+    weigh at most as much as ``fit_examples`` single ones, and so do all its others, so
+    that frequent kinds don't outweigh rare ones.  A kind accepts what scores at least
+    as high as all but 5 % of its positives do.  Without positives and others to tell
+    apart, only the strict finds are used.
     """
     bodies = documents.select(F.col(text).alias("text"), F.xxhash64(text).alias("key")).where(F.col("text").isNotNull())
 
@@ -171,22 +173,42 @@ def fit_spans(documents: DataFrame, text: str = "text", fit_examples: int = FIT_
                 pa.array([key.as_py() for key, _ in rows], pa.int64()),
                 pa.array([row.index(1.0) for _, row in rows], pa.int32()),
                 pa.array([row[-1] for _, row in rows], pa.float64()),
-                pa.array([row for _, row in rows], pa.list_(pa.float64())),
+                pa.array([row[:-1] for _, row in rows], pa.list_(pa.float64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "kind", "positive", "row"])
-
-    every = staged(bodies.mapInArrow(found, "key bigint, kind int, positive double, row array<double>").distinct(), "personal-examples")
-    sizes = every.groupBy("kind", "positive").agg(F.count("*").alias("size"))  # two rows per kind
-    chosen = F.pmod(F.xxhash64("key", "row"), F.lit(1 << 30)) < F.lit(float(fit_examples)) / F.col("size") * (1 << 30)
-    sample = every.join(F.broadcast(sizes), ["kind", "positive"]).where(chosen)
-    rows = np.array(sorted(r[0] for r in sample.select("row").collect()))
-    if not len(rows) or rows[:, -1].min() == rows[:, -1].max():
+            yield pa.RecordBatch.from_arrays(columns, ["key", "kind", "label", "row"])
+
+    every = staged(bodies.mapInArrow(found, "key bigint, kind int, label double, row array<double>").distinct(), "personal-examples")
+    # A row per value that a feature takes; spans are short, so these are few at any number of texts.
+    taken = every.select("kind", "label", F.posexplode("row").alias("feature", "value")).groupBy("kind", "label", "feature", "value").count()
+    values = taken.toPandas().sort_values(["feature", "value", "kind", "label"])
+    sizes = values[values["feature"] == 0].groupby(["kind", "label"])["count"].sum()
+    if sizes.index.get_level_values("label").nunique() < 2:
         return SpanModel()
-    table, positive = rows[:, :-1], rows[:, -1]
-    trees = fit_trees(table, positive, trees=30)
-    scores = predict(trees, table)
-    own = {k: scores[(table[:, k] == 1) & (positive == 1)] for k in range(len(KINDS))}
-    return SpanModel(trees, {k: float(np.quantile(s, 1 - KEPT_SHARE)) for k, s in own.items() if len(s)})
+    weights = {group: min(1.0, fit_examples / size) for group, size in sizes.items()}
+    values["weight"] = values["count"] * [weights[group] for group in zip(values["kind"], values["label"], strict=True)]
+    by_value = values.groupby(["feature", "value"])["weight"].sum()
+    cuts = np.stack([cut_points(own.index.get_level_values("value").to_numpy(), own.to_numpy()) for _, own in by_value.groupby("feature")])
+
+    @F.arrow_udf("binary")
+    def codes(rows: pa.Array) -> pa.Array:
+        return pa.array([code.tobytes() for code in code_rows(_table(rows, len(cuts)), cuts)], pa.binary())
+
+    weight = F.coalesce(*(F.when((F.col("kind") == kind) & (F.col("label") == label), w) for (kind, label), w in weights.items()))
+    alike = every.select("kind", "label", codes("row").alias("codes")).groupBy("kind", "label", "codes").count()
+    weighed = alike.select("codes", "label", (F.col("count") * weight).alias("weight"))
+    trees = fit_trees_on_table(staged(weighed, "personal-shapes"), cuts, trees=30)
+
+    @F.arrow_udf("double")
+    def scored(rows: pa.Array) -> pa.Array:
+        return pa.array(np.floor(predict(trees, _table(rows, len(cuts))) * SCORE_STEPS) / SCORE_STEPS)
+
+    positives = every.where("label = 1").select("kind", scored("row").alias("score"))
+    return SpanModel(trees, dict(positives.groupBy("kind").agg(F.percentile("score", F.lit(1 - KEPT_SHARE))).collect()))
+
+
+def _table(rows: pa.Array, width: int) -> np.ndarray:
+    """Lists of this length as the rows of a matrix."""
+    return rows.flatten().to_numpy().reshape(-1, width)
 
 
 def personal_spans(text: Column, model: SpanModel) -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -130,6 +131,19 @@ def test_sequences_hold_the_tokens_of_their_documents(spark, texts):
         assert np.concatenate(own.tolist()).tolist() == [*np.frombuffer(encoder.ids(texts[doc_id] or ""), "<u4").tolist(), packing.END_ID]
 
 
+def test_packing_lets_go_of_remembered_words(monkeypatch):
+    monkeypatch.setattr(packing, "KEPT_SECONDS", 0.2)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    with packing._encoder(definition) as first:
+        first.learn(["word"])
+    with packing._encoder(definition) as second:
+        time.sleep(0.4)
+        assert second is first and packing._ENCODERS
+    time.sleep(0.6)
+    assert not packing._ENCODERS
+
+
 def test_packing_plan_uses_all_counts():
     counts = np.zeros(101, int)
     counts[[100, 60, 40, 30, 10, 7]] = [3, 50, 20, 33, 90, 11]

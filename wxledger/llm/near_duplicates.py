@@ -40,7 +40,7 @@ FREQUENT_IN_SAMPLE = 3
 CLASSES = 256
 REGION_PART = 1024
 REGION_PIVOTS = 8
-PAIRS_AT_ONCE = 50_000
+PAIRS_AT_ONCE = 10_000
 FILTER_BITS = 24
 _SIGNATURES = "doc_id bigint, n bigint, sum bigint, parity bigint, leads array<bigint>, sketch binary"
 

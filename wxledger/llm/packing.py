@@ -12,8 +12,10 @@ length, which needs no grouping by sequence.
 from __future__ import annotations
 
 import os
+import threading
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ END_ID = 0
 CACHED_WORDS = 600_000
 WORDS_AT_ONCE = 5_000
 TEXTS_AT_ONCE = 500
+KEPT_SECONDS = 3.0
 RANK_BLOCKS = 256
 # Marks that are tokens of their own after a letter; ">" may end a special token.
 _MARKS = "!\"#$%&'()*+,-./:;<=?@[\\]^_`{|}~"
@@ -107,14 +110,28 @@ class WordEncoder(dict):
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
+_RELEASES: list[threading.Timer] = []
 
 
-def _encoder(definition: str) -> WordEncoder:
-    """This worker's encoder, kept from task to task."""
-    if definition not in _ENCODERS:
+@contextmanager
+def _encoder(definition: str) -> Iterator[WordEncoder]:
+    """This worker's encoder, kept from task to task and let go soon after the last one.
+
+    Spark reuses its workers for other steps, which need the memory of the remembered words.
+    """
+    while _RELEASES:
+        _RELEASES.pop().cancel()
+    encoder = _ENCODERS.get(definition)
+    if encoder is None:
         _ENCODERS.clear()
-        _ENCODERS[definition] = WordEncoder(definition)
-    return _ENCODERS[definition]
+        encoder = _ENCODERS[definition] = WordEncoder(definition)
+    try:
+        yield encoder
+    finally:
+        release = threading.Timer(KEPT_SECONDS, _ENCODERS.clear)
+        release.daemon = True
+        _RELEASES.append(release)
+        release.start()
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, limit: int = LIMIT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -128,24 +145,24 @@ def token_pieces(documents: DataFrame, tokenizer: str, limit: int = LIMIT, doc_i
         definition = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
-        parts = (batch.slice(low, TEXTS_AT_ONCE) for batch in batches for low in range(0, len(batch), TEXTS_AT_ONCE))
-        for batch in parts:
-            tokens, edges = encoder.columns(batch.column(1))
-            tokens = np.insert(tokens, edges[1:], END_ID)
-            edges = (edges + np.arange(len(edges))).tolist()
-            rows: list[tuple] = []
-            for key, first, last in zip(batch.column(0).to_pylist(), edges[:-1], edges[1:], strict=True):
-                for at in range(first, last, limit):
-                    part = tokens[at : min(at + limit, last)]
-                    rows.append((key, (at - first) // limit, at - first, len(part), zlib.crc32(part)))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            edges = np.cumsum([0, *columns[3]], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(edges), pa.array(tokens.view("<i4")))
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), ids], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-            )
+        with _encoder(definition) as encoder:
+            parts = (batch.slice(low, TEXTS_AT_ONCE) for batch in batches for low in range(0, len(batch), TEXTS_AT_ONCE))
+            for batch in parts:
+                tokens, edges = encoder.columns(batch.column(1))
+                tokens = np.insert(tokens, edges[1:], END_ID)
+                edges = (edges + np.arange(len(edges))).tolist()
+                rows: list[tuple] = []
+                for key, first, last in zip(batch.column(0).to_pylist(), edges[:-1], edges[1:], strict=True):
+                    for at in range(first, last, limit):
+                        part = tokens[at : min(at + limit, last)]
+                        rows.append((key, (at - first) // limit, at - first, len(part), zlib.crc32(part)))
+                columns = list(zip(*rows, strict=True)) or [()] * 5
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                edges = np.cumsum([0, *columns[3]], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(edges), pa.array(tokens.view("<i4")))
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), ids], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+                )
 
     return documents.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(cut, _PIECES)
 

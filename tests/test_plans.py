@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from helpers import OBSERVATIONS, raw_reports, station_lines
 from wxledger import jobs
+from wxledger.operators import dedup
 from wxledger.plans import meters, weather
 from wxledger.sources.station_list import parse_station_list
 
@@ -41,6 +44,19 @@ def test_backfill_sorts_only_shuffled_reports(spark, data_root):
     assert not sorts_before_shuffle(jobs.weather_backfill_range(spark, f"{data_root}/sf0.01"))
 
 
+@pytest.mark.parametrize("job", [jobs.normalize_observations, "rebuild"])
+def test_more_reports_are_sorted_by_more_tasks(spark, data_root, monkeypatch, job):
+    raw, lines = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("obs_raw", "station_lines"))
+
+    def plan() -> str:
+        return physical(weather.full_history_rebuild_rows(raw, parse_station_list(lines)) if job == "rebuild" else job(spark, f"{data_root}/sf0.01"))
+
+    assert "REPARTITION_BY_COL" in plan() and "REPARTITION_BY_NUM" not in plan()
+    monkeypatch.setattr(dedup, "REPORT_BYTES", 1000)
+    tasks = re.search(r"hashpartitioning\(STATION[^)]*, (\d+)\), REPARTITION_BY_NUM", plan())
+    assert int(tasks[1]) >= 100
+
+
 def test_settled_hours_reads_three_columns(spark, data_root):
     plan = physical(jobs.settled_hours_by_station(spark, f"{data_root}/sf0.01"))
     assert "ReadSchema: struct<STATION:string,DATE:string,REPORT_TYPE:string>" in plan

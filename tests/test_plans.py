@@ -44,7 +44,7 @@ def test_backfill_sorts_only_shuffled_reports(spark, data_root):
     assert not sorts_before_shuffle(jobs.weather_backfill_range(spark, f"{data_root}/sf0.01"))
 
 
-@pytest.mark.parametrize("job", [jobs.normalize_observations, "rebuild"])
+@pytest.mark.parametrize("job", [jobs.normalize_observations, jobs.weather_backfill_range, "rebuild"])
 def test_more_reports_are_sorted_by_more_tasks(spark, data_root, monkeypatch, job):
     raw, lines = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("obs_raw", "station_lines"))
 
